@@ -131,7 +131,8 @@ def index_category(df: DataFrame, col: str = "brand", split: str = "split", out:
     return df.join(F.broadcast(levels), col, "left").withColumn(out, F.coalesce(out, F.lit(0)).cast("int"))
 
 
-def tabular_features(df: DataFrame, seed: int = DEFAULT_SEED, split: str = "split") -> DataFrame:
+def tabular_features(df: DataFrame, seed: int = DEFAULT_SEED, split: str = "split",
+                     keep: Sequence[str] = ()) -> DataFrame:
     """Feature arrays per product: five z-scores, the category one-hot, then the brand encoding.
 
     ``features_no_brand`` drops the last element; ``label`` is the rating.
@@ -141,7 +142,7 @@ def tabular_features(df: DataFrame, seed: int = DEFAULT_SEED, split: str = "spli
     z = target_encode(z, seed=seed, split=split)
     zs = F.array(*[F.col(f"z_{c}") for c in NUMERIC_COLUMNS])
     return z.select(
-        "nmId", split,
+        "nmId", split, *keep,
         F.concat(zs, F.col("onehot"), F.array(F.col("brand_enc"))).alias("features"),
         F.concat(zs, F.col("onehot")).alias("features_no_brand"),
         F.col("rating").alias("label"),

@@ -377,3 +377,112 @@ def best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = runs.latest_runs(stages_for(spark, data_dir).table("run_log"))
     return runs.model_comparison(runs.leaderboard(latest), latest)
+
+
+# ------------------------------------------------------------------ model studies
+
+RAW_FEATURES = ["price", "n_photos", "brand", "category", "n_reviews", "n_colors", "title_len"]
+
+
+def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 5) -> DataFrame:
+    """Rise in test RMSE of the boosted model when one raw column is permuted among test rows.
+
+    Permuted raw columns go through the train-fitted feature transforms
+    again (z-scores, one-hot, brand encoding) before rescoring.
+    """
+    from ..operators.importance import permutations, summarise
+
+    st = stages_for(spark, data_dir)
+    model = models.fit_gbt(st.tabular, seed=st.seed)
+    split = st.split_catalog
+    test = split.filter("split = 'test'")
+    perm = permutations(test, RAW_FEATURES, repeats, st.seed)
+    orig_rows = test.withColumn("_col", F.lit(None).cast("string")).withColumn("_rep", F.lit(None).cast("int"))
+    rest = split.filter("split != 'test'").withColumn("_col", F.lit(None).cast("string")).withColumn(
+        "_rep", F.lit(None).cast("int"))
+    feats = features.tabular_features(rest.unionByName(orig_rows).unionByName(perm), st.seed,
+                                      keep=["_col", "_rep"]).filter("split = 'test'")
+    e = F.col("pred") - F.col("label")
+    per = models.score(feats, model).groupBy("_col", "_rep").agg(F.sqrt(F.avg(e * e)).alias("value")).cache()
+    orig = per.filter(F.col("_col").isNull()).first()["value"]
+    return summarise(per.filter(F.col("_col").isNotNull()), orig, False, "feature")
+
+
+def permutation_importance_encoded(spark: SparkSession, data_dir: str, repeats: int = 10) -> DataFrame:
+    """Drop in test R-squared of the forest when one encoded feature position is permuted."""
+    from ..operators.importance import permutations, summarise
+
+    st = stages_for(spark, data_dir)
+    model = models.fit_forest(st.tabular, seed=st.seed)
+    test = st.tabular.filter("split = 'test'")
+    d = len(test.select("features").first()[0])
+    names = [f"f{i}" for i in range(d)]
+    wide = test.select("nmId", "split", "label", *[F.col("features")[i].alias(n) for i, n in enumerate(names)])
+    mean_y = test.agg(F.avg("label")).first()[0]
+    perm = permutations(wide, names, repeats, st.seed)
+    allp = perm.unionByName(wide.withColumn("_col", F.lit(None).cast("string")).withColumn("_rep", F.lit(None).cast("int")))
+    allp = allp.withColumn("features", F.array(*[F.col(n) for n in names]))
+    s = models.score(allp, model)
+    r2 = 1 - F.sum((F.col("pred") - F.col("label")) ** 2) / F.sum((F.col("label") - F.lit(mean_y)) ** 2)
+    per = s.groupBy("_col", "_rep").agg(r2.alias("value")).cache()
+    orig = per.filter(F.col("_col").isNull()).first()["value"]
+    out = summarise(per.filter(F.col("_col").isNotNull()), orig, True, "_name")
+    return out.select(F.substring("_name", 2, 10).cast("int").alias("index"), "importance", "sd").orderBy("index")
+
+
+def rating_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit mean, ridge, boosting and forest regressors; pick on validation RMSE; test the winner.
+
+    Returns one run-log row per model with val and test RMSE and MAE.
+    """
+    st = stages_for(spark, data_dir)
+    fitted = {
+        "mean_baseline": None,
+        "ridge": models.fit_ridge(st.tabular),
+        "hist_boosting": models.fit_gbt(st.tabular, seed=st.seed),
+        "random_forest": models.fit_forest(st.tabular, seed=st.seed, trees=100),
+    }
+    rows = []
+    for name, model in fitted.items():
+        if model is None:
+            scored = models.fit_mean_baseline(st.tabular.withColumnRenamed("label", "rating"))
+        else:
+            scored = _scored(st, model)
+        m = {r["split"]: (r["rmse"], r["mae"]) for r in metrics.regression_metrics(scored).collect()}
+        rows.append((name, *m.get("val", (None, None)), *m.get("test", (None, None))))
+    best = min(rows, key=lambda r: r[1])[0]
+    return spark.createDataFrame([("rating-tabular", n, vr, vm, tr, tm, n == best) for n, vr, vm, tr, tm in rows],
+                                 "experiment string, run string, val_rmse double, val_mae double, "
+                                 "test_rmse double, test_mae double, selected boolean")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the review sample and clean tables, then list each written file with its size."""
+    st = stages_for(spark, data_dir)
+    root = new_run_dir(spark, "datasets")
+    sinks.write_table(st.reviews, f"{root}/reviews")
+    sinks.write_table(st.clean_catalog, f"{root}/catalog_clean")
+    sinks.write_splits(st.split_reviews, f"{root}/reviews_split")
+    return sinks.dataset_manifest(spark, root).select(
+        F.regexp_replace("path", f"^.*{root.split('/')[-1]}/", "").alias("dataset_file"), "bytes")
+
+
+def rescore_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save ridge coefficients and the split, reload both, recompute validation RMSE and
+    show it beside the value logged for the same run name in the run log."""
+    st = stages_for(spark, data_dir)
+    root = new_run_dir(spark, "rescore")
+    model = models.fit_ridge(st.tabular)
+    sinks.write_table(model.coefficients(spark), f"{root}/model")
+    sinks.write_splits(st.tabular, f"{root}/features")
+    coefs = {r["index"]: r["coef"] for r in spark.read.parquet(f"{root}/model").collect()}
+    import numpy as np
+
+    reloaded = models.RidgeModel(np.array([coefs[i] for i in range(len(coefs) - 1)]), coefs[-1])
+    feats = sinks.read_splits(spark, f"{root}/features")
+    s = models.score(feats, reloaded)
+    m = metrics.regression_metrics(s.withColumnRenamed("label", "rating")).filter("split = 'val'").first()
+    logged = runs.latest_runs(st.table("run_log")).filter(
+        (F.col("experiment") == "rating-tabular") & (F.col("run") == "ridge")).select("val_rmse").first()
+    return spark.createDataFrame([("rating-tabular", "ridge", float(m["rmse"]), logged[0] if logged else None)],
+                                 "experiment string, run string, recomputed_val_rmse double, logged_val_rmse double")
