@@ -108,8 +108,8 @@ def _sparse_rows(weights: DataFrame, vocab: DataFrame) -> DataFrame:
         *KEY, F.transform("_e", lambda e: e["index"]).alias("idx"), F.transform("_e", lambda e: e["weight"]).alias("val"))
 
 
-def nmf(rows: DataFrame, n_terms: int, k: int = 5, iterations: int = 60, seed: int = 42,
-        checkpoint_every: int = 10) -> tuple[np.ndarray, float, DataFrame]:
+def nmf(rows: DataFrame, n_terms: int, k: int = 5, iterations: int = 20, seed: int = 42,
+        checkpoint_every: int = 5) -> tuple[np.ndarray, float, DataFrame]:
     """Factorise X ~ W H (W, H >= 0) by multiplicative updates on the Frobenius error.
 
     rows: (file, line_no, idx, val) sparse document rows.  W stays a
@@ -169,14 +169,13 @@ def nmf(rows: DataFrame, n_terms: int, k: int = 5, iterations: int = 60, seed: i
         wtw = sum(np.asarray(p["wtw"]) for p in parts).reshape(k, k)
         err = float(sum(p["err"] for p in parts))
         H = H * wtx / (wtw @ H + eps)
-        cur.unpersist()
+        cur.unpersist(blocking=True)
         cur = nxt
-        bH.unpersist()
     return H, err, cur
 
 
 def nmf_topics(neg: DataFrame, stop_list: list[str], k: int = 5, top: int = 8, min_df: int = 5,
-               max_features: int = 3000, iterations: int = 60, seed: int = 42) -> tuple[DataFrame, dict]:
+               max_features: int = 3000, iterations: int = 20, seed: int = 42) -> tuple[DataFrame, dict]:
     """NMF topics of the negatives' TF-IDF with each topic's top terms, plus fit diagnostics."""
     counts = term_counts(neg, review_terms(neg, stop_list=stop_list), keep=[]).persist()
     vocab = fit_tfidf_vocabulary(counts, neg.count(), min_df, max_features).persist()
@@ -185,7 +184,7 @@ def nmf_topics(neg: DataFrame, stop_list: list[str], k: int = 5, top: int = 8, m
     rows = _sparse_rows(tfidf_weights(counts, vocab, keep=[]), vocab).persist()
     terms = [r["term"] for r in bounded_rows(vocab.select("index", "term").orderBy("index"), MAX_VOCAB, "nmf vocabulary")]
     H, err, _ = nmf(rows, len(terms), k, iterations, seed)
-    H1, err1, _ = nmf(rows, len(terms), 1, max(10, iterations // 3), seed)
+    H1, err1, _ = nmf(rows, len(terms), 1, 6, seed)
     out = []
     for t in range(k):
         order = np.argsort(-H[t], kind="stable")[:top]
