@@ -108,3 +108,30 @@ def best_epoch(history: DataFrame, runs: DataFrame) -> DataFrame:
     best = F.array_max(F.transform(imps, lambda x: F.struct(x["epoch"].alias("e"), x["v"].alias("v"))))
     return g.select("run_id", best["e"].cast("int").alias("best_epoch"), best["v"].alias("best_value"),
                     stop.cast("int").alias("stopped_epoch"))
+
+
+# Reference SQL (DuckDB) for the run-log queries, over views run_log and epoch_log.
+LATEST_RUNS_SQL = """
+SELECT experiment, run, run_id, start_time,
+       metrics['val_rmse'] AS val_rmse, metrics['val_mae'] AS val_mae,
+       metrics['best_val_rmse'] AS best_val_rmse, metrics['best_val_mae'] AS best_val_mae,
+       metrics['test_rmse'] AS test_rmse, metrics['test_mae'] AS test_mae,
+       metrics['val_macro_f1'] AS val_macro_f1, metrics['best_val_macro_f1'] AS best_val_macro_f1,
+       metrics['test_macro_f1'] AS test_macro_f1
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY experiment, run ORDER BY start_time DESC, run_id DESC) AS rn
+  FROM run_log WHERE run IS NOT NULL
+) WHERE rn = 1
+"""
+
+EPOCH_HISTORY_SQL = """
+WITH rec AS (
+  SELECT run_id, CAST(round_even(epoch, 0) AS INTEGER) AS epoch, step, unnest(map_keys(metrics)) AS k,
+         unnest(map_values(metrics)) AS v
+  FROM epoch_log WHERE epoch IS NOT NULL
+), last AS (
+  SELECT run_id, epoch, k, arg_max(v, step) AS v FROM rec GROUP BY run_id, epoch, k
+)
+SELECT run_id, epoch, map_from_entries(list({'k': k, 'v': v} ORDER BY k)) AS metrics
+FROM last GROUP BY run_id, epoch
+"""
