@@ -236,7 +236,7 @@ def build_catalog(pages: DataFrame, quota: int = DEFAULT_QUOTA, walk: CrawlWalk
     keyed = walk.index.select("path", "category", "pkey").join(
         F.broadcast(page_keys) if n <= 1_000_000 else page_keys, ["category", "pkey"], "left_semi")
     body = pages.select("path", "body").join(keyed, "path")
-    entries = parse_pages(spread(body)).filter("readable").select(
+    entries = parse_pages(body).filter("readable").select(
         "category", "pkey", F.posexplode("products").alias("pos", "p"))
     rows = firsts.join(entries, ["category", "pkey", "pos"], "left")
     return rows.select(*catalog_select("p"), "seq")
