@@ -13,8 +13,8 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ from .common import ROW_KEY, row_key, written
 
 SEQUENCE = 2048
 END_OF_TEXT = 1
-GROUP_PIECES = 20_000
+GROUP_PIECES = 5_000
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -101,17 +101,23 @@ def pack(pieces: DataFrame, length: int = SEQUENCE, group_pieces: int = GROUP_PI
     Sequence ids are unique, not gapless. Groups hold `group_pieces` pieces on average whatever the corpus's size.
     """
     groups = max(1, round(pieces.count() / group_pieces))
-    spread = F.xxhash64(ROW_KEY, "start", F.monotonically_increasing_id())
+    spread = F.xxhash64(ROW_KEY, "start")
     dealt = pieces.withColumn("group", F.pmod(spread, F.lit(groups)))
 
-    def fill(own: pd.DataFrame) -> pd.DataFrame:
-        own = own.sort_values("length", ascending=False, kind="stable")
-        own["sequence_id"] = np.array(first_fit(own["length"].tolist(), length), np.int64) + own["group"] * (1 << 32)
-        own["offset"] = own.groupby("sequence_id")["length"].cumsum() - own["length"]
-        return own.drop(columns="group")
+    def fill(own: pa.Table) -> pa.Table:
+        own = own.take(pc.sort_indices(own, [("length", "descending"), (ROW_KEY, "ascending"), ("start", "ascending")]))
+        sizes, group = own["length"].to_numpy(), own["group"][0].as_py()
+        bins = np.array(first_fit(sizes.tolist(), length), np.int64)
+        order = np.argsort(bins, kind="stable")
+        before = np.cumsum(sizes[order]) - sizes[order]
+        first = np.concatenate([[True], np.diff(bins[order]) > 0])
+        offset = np.empty_like(sizes)
+        offset[order] = before - np.maximum.accumulate(np.where(first, before, 0))
+        return (own.drop_columns("group").append_column("sequence_id", pa.array(bins + (group << 32)))
+                .append_column("offset", pa.array(offset)))
 
     out = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return dealt.groupBy("group").applyInPandas(fill, f"{out}, sequence_id long, offset long")
+    return dealt.groupBy("group").applyInArrow(fill, f"{out}, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, ranks: dict[bytes, int] | str | None = None, id_col: str = "doc_id",

@@ -7,12 +7,26 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .byte_shards import shard_by_bytes
+from .decontamination import find_leaks
 from .language_id import fit_language_model, held_out, predict_language
+from .line_runs import remove_repeated_runs
+from .ngram_join import similar_documents
 from .packing import pack_documents
+from .pseudonyms import pseudonymise
 from .quality_rules import score_quality
 from .repeated_spans import remove_repeated_spans
+from .token_counts import count_tokens
 
 SHARDS = 40
+#: Setting that holds the secret key of the pseudonyms; without it they are linked but not secret.
+KEY_SETTING = "shoplens.pseudonym.key"
+
+
+def pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its personal values replaced by pseudonyms."""
+    key = spark.conf.get(KEY_SETTING, "shoplens").encode()[:64]
+    docs = read_table(spark, data_dir, "documents")
+    return pseudonymise(docs.select("doc_id", "text"), key)
 
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +61,24 @@ def shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the training sequences."""
     return pack_documents(read_table(spark, data_dir, "documents"), with_ids=False)
+
+
+def line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of lines that an earlier one has."""
+    return remove_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that each document holds."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_leaks(docs, read_table(spark, data_dir, "benchmark")).drop("text")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens and words of each document."""
+    return count_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def similar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of similar documents that each document belongs to."""
+    return similar_documents(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
