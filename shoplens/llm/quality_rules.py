@@ -8,30 +8,26 @@ only to texts long enough for them. All of it is DataFrame functions that run in
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .common import written
+
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 #: Guards: texts with fewer characters or words than these are not held against a reference.
-MIN_CHARS_FOR_CLASSES, MIN_WORDS_FOR_COMMON = 150, 60
-MAX_CLASS_DISTANCE, MAX_COMMON_DISTANCE = 0.22, 0.65
+MIN_CHARS_FOR_CLASSES, MIN_WORDS_FOR_COMMON = 400, 100
+MAX_CLASS_DISTANCE, MAX_COMMON_DISTANCE, MAX_SUM = 0.22, 0.65, 0.4
 #: A language with fewer characters than this in the corpus has no reference.
 MIN_REFERENCE_CHARS = 20_000
 
-#: Frequent function words of English, German, French and Spanish; any other word counts as "other".
-COMMON_WORDS = (
-    "the of and to in is that for it was on be with as by are this from or an at "
-    "der die und das den von zu mit sich des auf für ist im dem nicht ein eine als "
-    "le la les et des un une du en que est pour dans qui par sur pas au avec "
-    "el los las y del se por con no su para al lo como más"
-).split()
+#: The most frequent function words of English, German, French and Spanish; any other word counts as "other".
+COMMON_WORDS = "the of and to in is der die und das den zu le la les et des un el los y que de en".split()
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -41,7 +37,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def words_of(text: Column) -> Column:
     """Runs of characters that are no ASCII white space."""
-    return F.filter(F.split(F.translate(text, SPACES, " " * len(SPACES)), " "), lambda w: w != "")
+    return F.filter(F.split(text, r"[ \t\n\x0B\f\r]+"), lambda w: w != "")
 
 
 def _size(a: Column) -> Column:
@@ -67,24 +63,25 @@ def repeated_words(words: Column) -> Column:
         return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0).cast("long")).otherwise(
             let(ranked, lambda r: let(places(r), covered)))
 
-    def windows(hashes: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(hashes) - WINDOW + 1),
-                           lambda i: F.xxhash64(F.slice(hashes, i, WINDOW)))
+    def double(hashes: Column, n: int) -> Column:
+        """Hashes of 2n words from those of n words: the first half's bits turned by 7n, then combined."""
+        return F.zip_with(F.slice(hashes, 1, F.size(hashes) - n), F.slice(hashes, n + 1, F.size(hashes)), lambda a, b: (
+            F.shiftleft(a, 7 * n).bitwiseXOR(F.shiftrightunsigned(a, 64 - 7 * n)).bitwiseXOR(b)))
 
     return F.when(F.size(words) <= WINDOW, F.lit(0).cast("long")).otherwise(
-        let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: let(windows(h), count)))
+        let(F.transform(words, lambda w: F.xxhash64(w)), lambda one: let(
+            double(one, 1), lambda two: let(double(two, 2), lambda four: let(double(four, 4), count)))))
 
 
 def _kept_length(text: Column, kind: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{kind}]+", ""))
 
 
-def class_histogram(text: Column) -> Column:
-    """Characters that are capitals, digits, symbols, sentence marks, white space, and all others."""
-    counts = [_kept_length(text, r"\p{Lu}"), _kept_length(text, "0-9"), _kept_length(text, SYMBOLS),
-              _kept_length(text, r".,;:!?'\"()\-"), _kept_length(text, r" \t\n\x0B\f\r")]
-    return let(F.array(*counts), lambda c: F.concat(c, F.array(
-        F.length(text) - F.aggregate(c, F.lit(0), lambda a, b: a + b))))
+def class_histogram(text: Column, spaces: Column) -> Column:
+    """Characters that are capitals, digits, symbols, sentence marks, white space (given), and all others."""
+    counts = F.array(_kept_length(text, r"\p{Lu}"), _kept_length(text, "0-9"), _kept_length(text, SYMBOLS),
+                     _kept_length(text, r".,;:!?'\"()\-"), spaces)
+    return let(counts, lambda c: F.concat(c, F.array(F.length(text) - F.aggregate(c, F.lit(0), lambda a, b: a + b))))
 
 
 def common_histogram(words: Column) -> Column:
@@ -109,52 +106,56 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)))
 
 
-def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def measure(text: Column) -> Column:
+    """All that the rules need to know of a text, as a struct."""
+    def lines(x: Column) -> Column:
+        own = F.filter(F.split(x, "\n"), lambda line: line.rlike(r"[^ \t\n\x0B\f\r]"))
+        return let(own, lambda a: _size(a) - _size(F.array_distinct(a)))
+
+    def of_words(words: Column) -> Column:
+        return F.struct(_size(words).alias("n_words"), F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+                        repeated_words(words).alias("n_repeat_words"), common_histogram(words).alias("common"))
+
+    def all_of(m: Column) -> Column:
+        classes = class_histogram(text, F.length(text) - m["word_chars"].cast("int"))
+        return let(classes, lambda c: F.struct(
+            m["n_words"].alias("n_words"), m["word_chars"].alias("word_chars"), F.get(c, F.lit(2)).cast("long").alias("n_symbols"),
+            lines(text).alias("n_dup_lines"), m["n_repeat_words"].alias("n_repeat_words"), m["common"].alias("common"),
+            c.alias("classes")))
+
+    return let(let(words_of(text), of_words), all_of)
+
+
+def language_references(measured: DataFrame, lang_col: str = "lang") -> DataFrame:
     """Summed histograms of each language over all its documents: one row for each language of some size."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    h = docs.select(F.col(lang_col).alias("ref_lang"), class_histogram(text).alias("c"),
-                    let(words_of(text), common_histogram).alias("w")).filter(F.col("ref_lang").isNotNull())
-    return (h.groupBy("ref_lang")
-            .agg(F.array(*[F.sum(F.get("c", F.lit(i))).cast("double") for i in range(6)]).alias("ref_classes"),
-                 F.array(*[F.sum(F.get("w", F.lit(i))).cast("double") for i in range(len(COMMON_WORDS) + 1)]).alias("ref_common"))
+    m = F.col("__measured")
+    total = lambda name, n: F.array(*[F.sum(m[name][i]).cast("double") for i in range(n)])
+    return (measured.filter(F.col(lang_col).isNotNull()).groupBy(F.col(lang_col).alias("ref_lang"))
+            .agg(total("classes", 6).alias("ref_classes"), total("common", len(COMMON_WORDS) + 1).alias("ref_common"))
             .filter(F.aggregate("ref_classes", F.lit(0.0), lambda a, b: a + b) >= MIN_REFERENCE_CHARS))
 
 
-def score_quality(docs: DataFrame, references: DataFrame | None = None, text_col: str = "text",
-                  lang_col: str = "lang") -> DataFrame:
-    """Add the measures and the verdict `kept` to every row of `docs`.
+def score_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
+                  carry: Sequence[str] | None = None) -> DataFrame:
+    """Add the measures and the verdict `kept` to every row.
 
     `n_words`, `word_chars`, `n_symbols`, `n_dup_lines`, `n_repeat_words`, `base_failed` (fewer than 20 words, or over
     30 % of them in repeated windows), `class_distance`, `common_distance` and `kept` lie in the struct `quality`.
-    A null or empty text has no words and fails; a row whose language is null or has no reference is judged by the
-    base rules alone; repeated rows are judged alike; columns of any other name pass through.
+    `carry` names the other columns to return, all by default. A null or empty text has no words and fails; a row whose
+    language is null or has no reference is judged by the base rules alone; repeated rows are judged alike.
     """
-    if references is None:
-        references = language_references(docs, text_col, lang_col)
-    text = F.coalesce(F.col(text_col), F.lit(""))
-
-    def lines(x: Column) -> Column:
-        own = F.filter(F.split(x, "\n"), lambda line: F.translate(line, SPACES, "") != "")
-        return let(own, lambda a: _size(a) - _size(F.array_distinct(a)))
-
-    def measures(words: Column) -> Column:
-        return F.struct(_size(words).alias("n_words"), repeated_words(words).alias("n_repeat_words"),
-                        js_distance(common_histogram(words), F.col("ref_common")).alias("common_distance"))
-
-    out = docs.join(references, F.col(lang_col) == F.col("ref_lang"), "left")
-    m = F.col("__measured")
-    out = out.withColumn("__measured", let(words_of(text), measures)).withColumn("quality", F.struct(
-        m["n_words"].alias("n_words"),
-        F.length(F.translate(text, SPACES, "")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        lines(text).alias("n_dup_lines"), m["n_repeat_words"].alias("n_repeat_words"),
-        js_distance(class_histogram(text), F.col("ref_classes")).alias("class_distance"),
-        m["common_distance"].alias("common_distance")))
-    q = F.col("quality")
+    columns = list(carry or docs.columns)
+    kept = [F.col(c) for c in columns] + [F.col(lang_col).alias("__lang")]
+    measured = written(docs.select(*kept, measure(F.coalesce(F.col(text_col), F.lit(""))).alias("__measured")), "quality")
+    m, q = F.col("__measured"), F.col("quality")
+    out = measured.join(language_references(measured, "__lang"), F.col("__lang") == F.col("ref_lang"), "left").withColumn(
+        "quality", F.struct(*[m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+                            js_distance(m["classes"], F.col("ref_classes")).alias("class_distance"),
+                            js_distance(m["common"], F.col("ref_common")).alias("common_distance")))
     failed = (q["n_words"] < MIN_WORDS) | (100 * q["n_repeat_words"] > MAX_REPEATED_PERCENT * q["n_words"])
-    far = reduce(lambda a, b: a | b, [
-        (F.length(text) >= MIN_CHARS_FOR_CLASSES) & (q["class_distance"] > MAX_CLASS_DISTANCE),
-        (q["n_words"] >= MIN_WORDS_FOR_COMMON) & (q["common_distance"] > MAX_COMMON_DISTANCE)])
-    return (out.withColumn("quality", q.withField("base_failed", failed)
-                           .withField("kept", ~failed & ~F.coalesce(far, F.lit(False))))
-            .drop("__measured", "ref_lang", "ref_classes", "ref_common"))
+    long_enough = q["n_words"] >= MIN_WORDS_FOR_COMMON
+    far = (((m["word_chars"] >= MIN_CHARS_FOR_CLASSES) & (q["class_distance"] > MAX_CLASS_DISTANCE))
+           | (long_enough & (q["common_distance"] > MAX_COMMON_DISTANCE))
+           | (long_enough & (q["class_distance"] + q["common_distance"] > MAX_SUM)))
+    verdict = ~failed & ~F.coalesce(far, F.lit(False))
+    return out.withColumn("quality", q.withField("base_failed", failed).withField("kept", verdict)).select(*columns, "quality")

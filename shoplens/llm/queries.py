@@ -37,7 +37,7 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and verdict of each document."""
-    scored = score_quality(read_table(spark, data_dir, "documents"))
+    scored = score_quality(read_table(spark, data_dir, "documents"), carry=["doc_id"])
     return scored.select("doc_id", "quality.*")
 
 
