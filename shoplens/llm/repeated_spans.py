@@ -226,21 +226,21 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     if threshold < 2 * ANCHOR_BYTES:
         raise ValueError(f"the threshold is {2 * ANCHOR_BYTES} bytes at least")
-    texts = docs.select(row_key(id_col, text_col).alias(ROW_KEY), F.col(text_col).cast("string").alias("text"))
-    anchors = texts.mapInArrow(_first_pass(threshold), f"anchor long, n long, {ROW_KEY} long, single long")
+    texts = docs.select(row_key(id_col, text_col).alias(ROW_KEY), F.col(text_col).cast("string").alias("text"),
+                        F.col(id_col).alias("id"))
+    anchors = texts.select(ROW_KEY, "text").mapInArrow(_first_pass(threshold), f"anchor long, n long, {ROW_KEY} long, single long")
     alone = (anchors.groupBy("anchor")
              .agg(F.sum("n").alias("n"), F.first(ROW_KEY).alias(ROW_KEY), F.first("single").alias("single"))
              .filter("n = 1").groupBy(ROW_KEY).agg(F.collect_list("single").alias("single")).checkpoint())
 
-    around = (texts.join(alone, ROW_KEY, "left").select(ROW_KEY, "text", "single")
+    # both joins read the same columns of the texts, so Spark shuffles them once
+    around = (texts.join(alone, ROW_KEY, "left").select(ROW_KEY, "text", "single", "id")
               .mapInArrow(_second_pass_rows(threshold), f"anchor long, {ROW_KEY} long, first long, pair boolean, around binary"))
     deep = (around.repartition(task_count(docs), "anchor").sortWithinPartitions("anchor")
             .mapInArrow(_second_pass(threshold), f"{ROW_KEY} long, single long"))
     single = (deep.groupBy(ROW_KEY).agg(F.collect_list("single").alias("single")).unionByName(alone)
               .groupBy(ROW_KEY).agg(F.flatten(F.collect_list("single")).alias("single")))
     kind = docs.schema[id_col].dataType.simpleString()
-    return (docs.select(row_key(id_col, text_col).alias(ROW_KEY), F.col(text_col).cast("string").alias("text"),
-                        F.col(id_col).alias("id"))
-            .join(single, ROW_KEY, "left").select(ROW_KEY, "text", "single", "id")
+    return (texts.join(single, ROW_KEY, "left").select(ROW_KEY, "text", "single", "id")
             .mapInArrow(_remove(threshold), f"id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
             .withColumnRenamed("id", id_col))
