@@ -25,7 +25,8 @@ from .text_arrays import EXACT, mix, pieces, powers, prefix_hashes, span_hashes
 
 ANCHOR_BYTES = 32
 THRESHOLD = 200
-SLICE_WINDOWS = 4_000_000
+#: Bytes around anchors that are compared at once.
+SLICE_BYTES = 3 << 20
 TOP = np.iinfo(np.uint64).max
 PLACE = np.uint64(0xFFFFFFFF)
 
@@ -129,8 +130,9 @@ def _second_pass_rows(threshold: int):
 
 def _singles(anchors, keys, firsts, pairs, around: pa.Array, threshold: int) -> pa.RecordBatch:
     """Runs of windows that occur once among `around`."""
-    ends = np.frombuffer(around.buffers()[1], np.int32)[: len(around) + 1].astype(np.int64)
-    data = np.frombuffer(around.buffers()[2], np.uint8)[: ends[-1]]
+    ends = np.frombuffer(around.buffers()[1], np.int32)[around.offset : around.offset + len(around) + 1].astype(np.int64)
+    data = np.frombuffer(around.buffers()[2], np.uint8)[ends[0] : ends[-1]]
+    ends -= ends[0]
     sums = prefix_hashes(data, EXACT)
     counts = np.diff(ends) - threshold + 1
     before = np.concatenate([[0], np.cumsum(counts)])
@@ -157,29 +159,25 @@ def _second_pass(threshold: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare windows to full depth; rows come sorted by anchor, so a slice ends between two anchors."""
         held: list[pa.RecordBatch] = []
-        windows = 0
-
-        def finish(table: pa.Table) -> pa.RecordBatch:
-            c = [x.combine_chunks() if isinstance(x, pa.ChunkedArray) else x for x in table.columns]
-            around = pa.concat_arrays([c[4]])
-            if around.offset:
-                around = pa.array(around.to_pylist(), pa.binary())
-            return _singles(c[0].to_numpy(), c[1].to_numpy(), c[2].to_numpy(), c[3].to_numpy(zero_copy_only=False),
+        size = 0
+
+        def finish() -> pa.RecordBatch:
+            anchors, keys, firsts, pairs, around = (pa.concat_arrays([b.column(i) for b in held]) for i in range(5))
+            return _singles(anchors.to_numpy(), keys.to_numpy(), firsts.to_numpy(), pairs.to_numpy(zero_copy_only=False),
                             around, threshold)
 
         for batch in batches:
             anchors = batch.column(0).to_numpy()
-            size = batch.column(4).nbytes
             held.append(batch)
-            windows += size
+            size += batch.column(4).nbytes
             cut = int(np.searchsorted(anchors, anchors[-1])) if len(anchors) else 0
-            if windows > SLICE_WINDOWS * 4 and cut:
+            if size > SLICE_BYTES and cut:
                 rest = batch.slice(cut)
                 held[-1] = batch.slice(0, cut)
-                yield finish(pa.Table.from_batches(held).take(pa.array(np.arange(sum(map(len, held))))))
-                held, windows = [rest], rest.column(4).nbytes
+                yield finish()
+                held, size = [rest], rest.column(4).nbytes
         if sum(map(len, held)):
-            yield finish(pa.Table.from_batches(held).take(pa.array(np.arange(sum(map(len, held))))))
+            yield finish()
 
     return run
 
