@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import join_small
 from .common import ROW_KEY, row_key, written
 from .components import connected_components
 from .text_arrays import FOLDED, mix, pieces, prefix_hashes, shingles, span_hashes, words
@@ -156,7 +157,7 @@ class NgramJoin:
         pairs = pairs.distinct().checkpoint()
         touched = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         one = self.nodes.join(touched, "node", "left_semi").select(ROW_KEY)
-        parts = written(self.texts.join(one, ROW_KEY, "left_semi").select("text").mapInArrow(
+        parts = written(join_small(self.texts, one, ROW_KEY, "left_semi").select("text").mapInArrow(
             _fragments(self.size, self.cuts), "node long, fragment long, grams array<long>")
             .dropDuplicates(["node", "fragment"]), "ngram-fragments")
         left = pairs.join(parts.withColumnsRenamed({"node": "a", "grams": "own"}), "a")
