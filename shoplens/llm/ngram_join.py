@@ -27,9 +27,9 @@ from .text_arrays import FOLDED, mix, pieces, prefix_hashes, shingles, span_hash
 SIZE = 4
 PERCENT = 85
 ORDER_BUCKETS = 1 << 16
-FRAGMENTS = 4
+FRAGMENTS = 2
 #: Longs of the parity sketch that rules out candidates with too many differences.
-SKETCH = 4
+SKETCH = 8
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -53,7 +53,7 @@ def _node(own: np.ndarray) -> int:
 
 
 def _sketch(own: np.ndarray) -> np.ndarray:
-    """For each of 256 classes of n-grams whether the set has an odd number of them."""
+    """For each of 512 classes of n-grams whether the set has an odd number of them."""
     odd = np.bincount(((own >> np.uint64(40)) % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
