@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import join_small
 from .common import written
 
 SPACES = " \t\n\x0b\x0c\r"
@@ -148,7 +149,8 @@ def score_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     kept = [F.col(c) for c in columns] + [F.col(lang_col).alias("__lang")]
     measured = written(docs.select(*kept, measure(F.coalesce(F.col(text_col), F.lit(""))).alias("__measured")), "quality")
     m, q = F.col("__measured"), F.col("quality")
-    out = measured.join(language_references(measured, "__lang"), F.col("__lang") == F.col("ref_lang"), "left").withColumn(
+    references = language_references(measured, "__lang").withColumnRenamed("ref_lang", "__lang")
+    out = join_small(measured, references, "__lang", "left").withColumn(
         "quality", F.struct(*[m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
                             js_distance(m["classes"], F.col("ref_classes")).alias("class_distance"),
                             js_distance(m["common"], F.col("ref_common")).alias("common_distance")))
