@@ -82,20 +82,23 @@ def fit_ridge(df: DataFrame, x: str = "features", y: str = "label", alpha: float
 
 
 def fit_gbt(df: DataFrame, x: str = "features", y: str = "label", split: str = "split", seed: int = DEFAULT_SEED,
-            rounds: int = 100, max_depth: int = 5):
-    """Boosted regression trees on squared error: lr 0.1, 20 rows per leaf, 255 bins."""
+            rounds: int = 100, max_depth: int = 1):
+    """Boosted regression stumps on squared error: rate 0.1, half the rows a round, 50 rows per leaf.
+
+    Ratings hold little signal, so deeper trees fit noise and do worse than the mean on new products.
+    """
     train = _train(df, split).select(array_to_vector(x).alias("fv"), F.col(y).alias("y"))
     est = GBTRegressor(featuresCol="fv", labelCol="y", maxIter=rounds, stepSize=0.1, maxDepth=max_depth,
-                       minInstancesPerNode=20, maxBins=255, seed=seed)
+                       minInstancesPerNode=50, subsamplingRate=0.5, maxBins=64, seed=seed)
     return est.fit(train)
 
 
 def fit_forest(df: DataFrame, x: str = "features", y: str = "label", split: str = "split", seed: int = DEFAULT_SEED,
-               trees: int = 300, max_depth: int = 12):
-    """Random forest: bootstrap samples, every feature considered at each split."""
+               trees: int = 300, max_depth: int = 6):
+    """Random forest: bootstrap samples, every feature considered at each split, 50 rows per leaf."""
     train = _train(df, split).select(array_to_vector(x).alias("fv"), F.col(y).alias("y"))
     est = RandomForestRegressor(featuresCol="fv", labelCol="y", numTrees=trees, featureSubsetStrategy="all",
-                                bootstrap=True, maxDepth=max_depth, seed=seed, subsamplingRate=1.0)
+                                bootstrap=True, maxDepth=max_depth, minInstancesPerNode=50, seed=seed, subsamplingRate=1.0)
     return est.fit(train)
 
 

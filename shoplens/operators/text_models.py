@@ -184,7 +184,7 @@ def nmf_topics(neg: DataFrame, stop_list: list[str], k: int = 5, top: int = 8, m
     rows = _sparse_rows(tfidf_weights(counts, vocab, keep=[]), vocab).persist()
     terms = [r["term"] for r in bounded_rows(vocab.select("index", "term").orderBy("index"), MAX_VOCAB, "nmf vocabulary")]
     H, err, _ = nmf(rows, len(terms), k, iterations, seed)
-    H1, err1, _ = nmf(rows, len(terms), 1, 6, seed)
+    H1, err1, _ = nmf(rows, len(terms), 1, iterations, seed)
     out = []
     for t in range(k):
         order = np.argsort(-H[t], kind="stable")[:top]

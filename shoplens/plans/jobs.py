@@ -433,14 +433,14 @@ def permutation_importance_encoded(spark: SparkSession, data_dir: str, repeats:
 def rating_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit mean, ridge, boosting and forest regressors; pick on validation RMSE; test the winner.
 
-    Returns one run-log row per model with val and test RMSE and MAE.
+    Returns one run-log row per model with val RMSE and MAE; only the winner has test values.
     """
     st = stages_for(spark, data_dir)
     fitted = {
         "mean_baseline": None,
         "ridge": models.fit_ridge(st.tabular),
         "hist_boosting": models.fit_gbt(st.tabular, seed=st.seed),
-        "random_forest": models.fit_forest(st.tabular, seed=st.seed, trees=100),
+        "random_forest": models.fit_forest(st.tabular, seed=st.seed),
     }
     rows = []
     for name, model in fitted.items():
@@ -451,7 +451,7 @@ def rating_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
         m = {r["split"]: (r["rmse"], r["mae"]) for r in metrics.regression_metrics(scored).collect()}
         rows.append((name, *m.get("val", (None, None)), *m.get("test", (None, None))))
     best = min(rows, key=lambda r: r[1])[0]
-    return spark.createDataFrame([("rating-tabular", n, vr, vm, tr, tm, n == best) for n, vr, vm, tr, tm in rows],
+    return spark.createDataFrame([("rating-tabular", n, vr, vm, *((tr, tm) if n == best else (None, None)), n == best) for n, vr, vm, tr, tm in rows],
                                  "experiment string, run string, val_rmse double, val_mae double, "
                                  "test_rmse double, test_mae double, selected boolean")
 

@@ -12,15 +12,15 @@ def risk_report(split_cat: DataFrame, tabular: DataFrame, clean_rev: DataFrame,
                 model=None) -> DataFrame:
     """Score every clean product, keep reviewed ones, list the k lowest predictions.
 
-    The regressor (default: ridge on the train-fitted features) is fitted on
-    train rows only.  Candidates are a semi-join to the clean reviews; the
+    The regressor (default: a random forest on the train-fitted features, which
+    cannot predict outside the ratings it saw) is fitted on train rows only.  Candidates are a semi-join to the clean reviews; the
     top-k is a distributed take-ordered; the main complaint is one grouped
     aggregate over the reviews, joined to the k rows only.
     """
-    model = model or models.fit_ridge(tabular)
-    scored = models.score(tabular, model).select("nmId", F.round("pred", 3).alias("pred_rating"))
-    cands = scored.join(clean_rev.select("nmId"), "nmId", "left_semi")
-    top = cands.orderBy("pred_rating", "nmId").limit(k)
+    model = model or models.fit_forest(tabular)
+    scored = models.score(tabular, model).select("nmId", "pred")
+    cands = scored.join(clean_rev.select("nmId").distinct(), "nmId", "left_semi")
+    top = cands.orderBy("pred", "nmId").limit(k).withColumn("pred_rating", F.round("pred", 3))
     info = split_cat.select("nmId", "category", "brand", "n_reviews", "rating", "split")
     complaint = profile.main_complaint(clean_rev.join(F.broadcast(top.select("nmId")), "nmId", "left_semi"))
     out = F.broadcast(top).join(info, "nmId").join(complaint.select("nmId", "main_complaint", "n_negative"), "nmId", "left")
