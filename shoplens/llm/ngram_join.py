@@ -170,7 +170,7 @@ class NgramJoin:
     def components(self) -> DataFrame:
         """(node, label) of all nodes that have a link."""
         grams = self.texts.select("text").mapInArrow(_prefixes(self.size, self.percent, self.order), "gram long, node long")
-        met = (grams.groupBy("gram").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+        met = (grams.groupBy("gram").agg(F.min("node").alias("hub"), F.max("node").alias("last"), F.count("*").alias("rows"))
                .filter("hub < last").drop("last"))
         hits = written(grams.join(met, "gram").distinct(), "ngram-hits")
         info = F.struct("n", *(f"s{i}" for i in range(SKETCH)))
@@ -181,10 +181,11 @@ class NgramJoin:
                  .filter(self.candidates_near(F.col("x"), F.col("y"))).select("a", "b", (F.col("x.n") + F.col("y.n")).alias("total")))
         found = self.links(first).checkpoint()
         labels = connected_components(found)
-        side = (hits.select("gram", "node").join(of, "node").join(labels, "node", "left")
+        # the first round has met all pairs of two rows, and all pairs with the least node
+        side = (hits.filter("rows > 2").select("gram", "node", "hub").join(of, "node").join(labels, "node", "left")
                 .withColumn("label", F.coalesce("label", "node")))
         x, y = side.alias("x"), side.alias("y")
-        rest = (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.node") < F.col("y.node"))
+        rest = (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.node") > F.col("x.hub")) & (F.col("x.node") < F.col("y.node"))
                        & (F.col("x.label") != F.col("y.label")) & self.candidates_near(F.col("x.info"), F.col("y.info")))
                 .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), (F.col("x.info.n") + F.col("y.info.n")).alias("total")))
         return connected_components(found.union(self.links(rest)))
