@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import join_small
@@ -30,6 +30,8 @@ ORDER_BUCKETS = 1 << 16
 FRAGMENTS = 2
 #: Longs of the parity sketch that rules out candidates with too many differences.
 SKETCH = 8
+#: So many n-grams before each one tell whether a pair has met already.
+LOOK_BACK = 4
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -181,12 +183,16 @@ class NgramJoin:
                  .filter(self.candidates_near(F.col("x"), F.col("y"))).select("a", "b", (F.col("x.n") + F.col("y.n")).alias("total")))
         found = self.links(first).checkpoint()
         labels = connected_components(found)
-        # the first round has met all pairs of two rows, and all pairs with the least node
+        # the first round has met all pairs of two rows, and all pairs with the least node; the others meet at the first
+        # n-gram they share, and again only after a longer stretch without a shared one
         side = (hits.filter("rows > 2").select("gram", "node", "hub").join(of, "node").join(labels, "node", "left")
-                .withColumn("label", F.coalesce("label", "node")))
+                .withColumn("label", F.coalesce("label", "node"))
+                .withColumn("before", F.collect_list("gram").over(
+                    Window.partitionBy("node").orderBy("gram").rowsBetween(-LOOK_BACK, -1))))
         x, y = side.alias("x"), side.alias("y")
         rest = (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.node") > F.col("x.hub")) & (F.col("x.node") < F.col("y.node"))
-                       & (F.col("x.label") != F.col("y.label")) & self.candidates_near(F.col("x.info"), F.col("y.info")))
+                       & (F.col("x.label") != F.col("y.label")) & ~F.arrays_overlap("x.before", "y.before")
+                       & self.candidates_near(F.col("x.info"), F.col("y.info")))
                 .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), (F.col("x.info.n") + F.col("y.info.n")).alias("total")))
         return connected_components(found.union(self.links(rest)))
 
