@@ -54,19 +54,27 @@ def _node(own: np.ndarray) -> int:
     return int(mix(np.array([own.sum(dtype=np.uint64) + np.uint64(len(own))]))[0].view(np.int64))
 
 
-def _sketch(own: np.ndarray) -> np.ndarray:
-    """For each of 512 classes of n-grams whether the set has an odd number of them."""
-    odd = np.bincount(((own >> np.uint64(40)) % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
+def _sketch(own: np.ndarray, longs: int = SKETCH) -> np.ndarray:
+    """For each of 64 * longs classes of n-grams whether the set has an odd number of them."""
+    odd = np.bincount(((own >> np.uint64(40)) % np.uint64(64 * longs)).astype(np.int64), minlength=64 * longs) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _wide_sketch(own: np.ndarray) -> np.ndarray:
+    """A sketch with a class or more for each n-gram; its length is a power of two."""
+    return _sketch(own, max(SKETCH, 1 << (max(len(own) - 1, 0) // 64).bit_length()))
+
+
 def _nodes(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(_node(s), len(s), *_sketch(s)) if len(s) else (0,) * (2 + SKETCH)
-                    for _, s in shingle_sets(batch.column(1), size)]
+            rows, wide = [], []
+            for _, s in shingle_sets(batch.column(1), size):
+                rows.append((_node(s), len(s), *_sketch(s)) if len(s) else (0,) * (2 + SKETCH))
+                wide.append(_wide_sketch(s))
             table = np.array(rows, np.int64).reshape(-1, 2 + SKETCH)
-            yield pa.record_batch([batch.column(0), *table.T], [ROW_KEY, "node", "n", *(f"s{i}" for i in range(SKETCH))])
+            yield pa.record_batch([batch.column(0), *table.T, pa.array(wide, pa.list_(pa.int64()))],
+                                  [ROW_KEY, "node", "n", *(f"s{i}" for i in range(SKETCH)), "wide"])
 
     return run
 
@@ -128,6 +136,20 @@ def _fragments(size: int, shared):
     return run
 
 
+def _differences(x: Column, y: Column) -> Column:
+    """Classes in which two wide sketches differ: at most as many as n-grams that only one set has.
+
+    Sets of similar size have sketches of one length, or one is twice as long and is folded first.
+    """
+    def folded(own: Column, other: Column) -> Column:
+        half = F.size(other)
+        return F.when(F.size(own) > half, F.zip_with(F.slice(own, 1, half), F.slice(own, half + 1, half),
+                                                     lambda a, b: a.bitwiseXOR(b))).otherwise(own)
+
+    return F.aggregate(F.zip_with(folded(x, y), folded(y, x), lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0),
+                       lambda total, n: total + n)
+
+
 class NgramJoin:
     """The join of one table's texts; see `similar_documents`."""
 
@@ -135,7 +157,8 @@ class NgramJoin:
         self.size, self.percent = size, percent
         self.texts = docs.select(key.alias(ROW_KEY), F.col(text_col).cast("string").alias("text"))
         sketch = ", ".join(f"s{i} long" for i in range(SKETCH))
-        self.rows = written(self.texts.mapInArrow(_nodes(size), f"{ROW_KEY} long, node long, n long, {sketch}"), "ngram-sets")
+        self.rows = written(self.texts.mapInArrow(
+            _nodes(size), f"{ROW_KEY} long, node long, n long, {sketch}, wide array<long>"), "ngram-sets")
         self.nodes = self.rows.filter("n > 0").dropDuplicates(["node"])
         context = docs.sparkSession.sparkContext
         counts = np.zeros(ORDER_BUCKETS, np.int64)
@@ -156,7 +179,11 @@ class NgramJoin:
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """Those of the candidate pairs (a, b, total: the sum of their sizes) that are similar enough."""
-        pairs = pairs.distinct().checkpoint()
+        wide = self.nodes.select("node", "wide")
+        pairs = (pairs.distinct().join(wide.withColumnsRenamed({"node": "a", "wide": "x"}), "a")
+                 .join(wide.withColumnsRenamed({"node": "b", "wide": "y"}), "b")
+                 .filter((100 + self.percent) * _differences(F.col("x"), F.col("y")) <= (100 - self.percent) * F.col("total"))
+                 .select("a", "b", "total").checkpoint())
         touched = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         one = self.nodes.join(touched, "node", "left_semi").select(ROW_KEY)
         parts = written(join_small(self.texts, one, ROW_KEY, "left_semi").select("text").mapInArrow(

@@ -135,6 +135,21 @@ def test_similar_documents_equal_brute_force(docs, empty, rows):
     assert similar_documents(empty).count() == 0
 
 
+def test_wide_sketches_never_exceed_the_true_difference(spark):
+    from shoplens.llm.ngram_join import _differences, _wide_sketch
+
+    draw = np.random.default_rng(1)
+    rows = []
+    for n in (1, 5, 512, 513, 520, 1025, 4100):
+        own = np.unique(draw.integers(0, 1 << 63, n, dtype=np.uint64))
+        for gone in (0, n // 20, n // 10):
+            other = np.unique(np.r_[own[gone:], draw.integers(0, 1 << 63, gone // 2, dtype=np.uint64)])
+            rows.append((len(np.setxor1d(own, other)), _wide_sketch(own).tolist(), _wide_sketch(other).tolist()))
+    pairs = spark.createDataFrame(rows, "differ int, x array<long>, y array<long>")
+    for true, seen in pairs.select("differ", _differences(F.col("x"), F.col("y"))).collect():
+        assert 0.7 * true <= seen <= true
+
+
 def test_packing_keeps_every_token(docs, empty, rows):
     from tokenizers import Tokenizer
 
