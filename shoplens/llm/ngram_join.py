@@ -185,7 +185,7 @@ class NgramJoin:
                  .filter((100 + self.percent) * _differences(F.col("x"), F.col("y")) <= (100 - self.percent) * F.col("total"))
                  .select("a", "b", "total").checkpoint())
         touched = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        one = self.nodes.join(touched, "node", "left_semi").select(ROW_KEY)
+        one = self.nodes.join(touched, "node", "left_semi").select(ROW_KEY).checkpoint()
         parts = written(join_small(self.texts, one, ROW_KEY, "left_semi").select("text").mapInArrow(
             _fragments(self.size, self.cuts), "node long, fragment long, grams array<long>")
             .dropDuplicates(["node", "fragment"]), "ngram-fragments")
