@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import bounded_rows
+from .joins import bounded_rows, join_small
 from .sampling import DEFAULT_SEED, fold_ids
 
 LOG_COLUMNS = ("price", "n_reviews")
@@ -128,7 +128,7 @@ def index_category(df: DataFrame, col: str = "brand", split: str = "split", out:
     levels = _train(df, split).select(col).distinct().filter(F.col(col).isNotNull())
     # One row per distinct train value: the catalog bounds it.
     levels = levels.withColumn(out, F.row_number().over(Window.orderBy(col)).cast("int"))
-    return df.join(F.broadcast(levels), col, "left").withColumn(out, F.coalesce(out, F.lit(0)).cast("int"))
+    return join_small(df, levels, col, "left").withColumn(out, F.coalesce(out, F.lit(0)).cast("int"))
 
 
 def tabular_features(df: DataFrame, seed: int = DEFAULT_SEED, split: str = "split",
