@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.pages import PAGE_KEY, catalog_select, parse_pages
+from ..functions.once import with_once
+from ..sources.pages import PAGE_KEY, catalog_select, json_array, parse_pages
 from .joins import join_small, spread
 from .ranking import block_rank
 
@@ -38,10 +39,10 @@ DEFAULT_MAX_PAGES = 40
 DEFAULT_STALE_LIMIT = 3
 
 # Sighting order is packed into one bigint: query rank, page, position.
-PAGE_BITS = 12
-POS_BITS = 16
+PAGE_BITS = 20
+POS_BITS = 24
 
-ID_SCHEMA = T.ArrayType(T.StructType([T.StructField("id", T.LongType())]))
+ID_SCHEMA = T.StructType([T.StructField("id", T.LongType())])
 
 
 @dataclass
@@ -66,8 +67,8 @@ def page_index(pages: DataFrame) -> DataFrame:
     (packed page order) and ``readable``.  Unreadable bodies (null,
     truncated, not an array) keep their row with ``readable`` false.
     """
-    items = F.when(F.col("body").rlike("^\\s*\\["), F.from_json("body", ID_SCHEMA))
-    idx = spread(pages).select("path", *PAGE_KEY, items.alias("_items")).select(
+    parsed = with_once(spread(pages).select("path", *PAGE_KEY, "body"), "_items", json_array(F.col("body"), ID_SCHEMA))
+    idx = parsed.select(
         "path", *PAGE_KEY,
         F.col("_items").isNotNull().alias("readable"),
         F.transform("_items", lambda x: x["id"]).alias("ids"),

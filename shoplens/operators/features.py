@@ -10,16 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import bounded_rows, join_small
+from .joins import join_small
+from .ranking import block_rank
 from .sampling import DEFAULT_SEED, fold_ids
 
 LOG_COLUMNS = ("price", "n_reviews")
 LINEAR_COLUMNS = ("n_photos", "n_colors", "title_len")
 NUMERIC_COLUMNS = ("price", "n_reviews", "n_photos", "n_colors", "title_len")
-MAX_LEVELS = 10_000
 
 
 def _train(df: DataFrame, split: str = "split") -> DataFrame:
@@ -50,19 +50,19 @@ def standardize(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS, log_cols:
     return out
 
 
-def category_levels(df: DataFrame, col: str = "category", split: str = "split") -> list[str]:
-    """Distinct train values sorted by code point (bounded and checked)."""
-    rows = bounded_rows(_train(df, split).select(col).distinct().filter(F.col(col).isNotNull()), MAX_LEVELS,
-                        f"levels of {col}")
-    return sorted(r[0] for r in rows)
+def train_levels(df: DataFrame, col: str, split: str = "split", out: str = "idx") -> DataFrame:
+    """Distinct train values numbered 1..n in code-point order; only values with the same first letters share a task."""
+    levels = _train(df, split).select(col).distinct().filter(F.col(col).isNotNull())
+    ranked = block_rank(levels.withColumn("_start", F.substring(col, 1, 3)), [], ["_start"], [col], out=out)
+    return ranked.select(col, F.col(out).cast("int").alias(out))
 
 
 def one_hot(df: DataFrame, col: str = "category", split: str = "split", out: str = "onehot") -> DataFrame:
     """One 0/1 element per train level, none dropped; unseen values give all zeros."""
-    levels = category_levels(df, col, split)
-    vec = F.array(*[F.when(F.col(col) == F.lit(lv), F.lit(1.0)).otherwise(F.lit(0.0)) for lv in levels]) \
-        if levels else F.array().cast("array<double>")
-    return df.withColumn(out, vec)
+    n = train_levels(df, col, split).count()
+    places = F.sequence(F.lit(1), F.lit(n)) if n else F.array().cast("array<int>")
+    return index_category(df, col, split, "_place").withColumn(
+        out, F.transform(places, lambda i: (i == F.col("_place")).cast("double"))).drop("_place")
 
 
 def target_encode(df: DataFrame, col: str = "brand", y: str = "rating", k: int = 5, seed: int = DEFAULT_SEED,
@@ -110,8 +110,8 @@ def target_encode(df: DataFrame, col: str = "brand", y: str = "rating", k: int =
     qb = F.coalesce("bq", F.lit(0.0)) - F.when(is_train, F.coalesce("fq", F.lit(0.0))).otherwise(0.0)
     rows = rows.select(
         "*",
-        (s_fit / n_fit).alias("_m"),
-        F.greatest(q_fit / n_fit - (s_fit / n_fit) * (s_fit / n_fit), F.lit(0.0)).alias("_v"),
+        F.when(n_fit > 0, s_fit / n_fit).alias("_m"),
+        F.when(n_fit > 0, F.greatest(q_fit / n_fit - (s_fit / n_fit) * (s_fit / n_fit), F.lit(0.0))).alias("_v"),
         nb.alias("_nb"),
         F.when(nb > 0, sb / nb).alias("_mb"),
         F.when(nb > 0, F.greatest(qb / nb - (sb / nb) * (sb / nb), F.lit(0.0))).alias("_vb"),
@@ -125,10 +125,7 @@ def target_encode(df: DataFrame, col: str = "brand", y: str = "rating", k: int =
 
 def index_category(df: DataFrame, col: str = "brand", split: str = "split", out: str = "brand_idx") -> DataFrame:
     """Train values numbered 1..n in code-point order; unseen values 0."""
-    levels = _train(df, split).select(col).distinct().filter(F.col(col).isNotNull())
-    # One row per distinct train value: the catalog bounds it.
-    levels = levels.withColumn(out, F.row_number().over(Window.orderBy(col)).cast("int"))
-    return join_small(df, levels, col, "left").withColumn(out, F.coalesce(out, F.lit(0)).cast("int"))
+    return join_small(df, train_levels(df, col, split, out), col, "left").withColumn(out, F.coalesce(out, F.lit(0)).cast("int"))
 
 
 def tabular_features(df: DataFrame, seed: int = DEFAULT_SEED, split: str = "split",

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.once import with_once
 from ..functions.text import letter_tokens, normalize_text, strip_unicode, word_count
 from ..sources.dump import parse_lines, review_fields
-from .joins import bounded_rows, join_small
+from .joins import join_small
 
 REVIEW_COLUMNS = ["file", "line_no", "nmId", "category", "mark", "color", "text", "answer"]
 ASPECTS = ("defect", "size", "delivery", "quality", "price")
 ASPECT_COLUMNS = [f"aspect_{a}" for a in ASPECTS]
 NEGATIVE_MAX_MARK = 2
 
-# Above this many surface forms the aspect match runs as a join instead of
-# an inlined literal set.
+# Above this many surface forms and phrases the aspect match runs as a join
+# instead of inlined literal sets.
 INLINE_FORM_LIMIT = 20_000
 
 
@@ -104,70 +107,81 @@ def lexicon_terms(lexicon: DataFrame, forms: DataFrame) -> tuple[DataFrame, Data
     return surface, phrases
 
 
-def aspect_flags(text_norm: Column, lexicon: DataFrame, forms: DataFrame,
-                 aspects: tuple[str, ...] = ASPECTS) -> list[Column]:
-    """Boolean ``aspect_<name>`` columns for a normalised text column.
+def with_aspects(df: DataFrame, lexicon: DataFrame, forms: DataFrame, inline_limit: int = INLINE_FORM_LIMIT) -> DataFrame:
+    """Add a boolean ``aspect_<name>`` column per aspect to rows with file, line_no and text_norm.
 
-    The expanded lexicon is small and bounded (it is checked), so it is
-    inlined as literal sets: the match is one ``arrays_overlap`` and a few
-    ``contains`` per aspect, evaluated in generated code with no shuffle.
+    A lexicon of usual size becomes literal sets, tested in generated code
+    without a shuffle.  A larger one is joined instead.
     """
     surface, phrases = lexicon_terms(lexicon, forms)
-    srows = bounded_rows(surface, INLINE_FORM_LIMIT, "aspect surface forms")
-    prows = bounded_rows(phrases, INLINE_FORM_LIMIT, "aspect phrases")
-    toks = letter_tokens(text_norm)
-    out = []
-    for a in aspects:
-        ws = sorted({r["term"] for r in srows if r["aspect"] == a})
-        ps = sorted({r["term"] for r in prows if r["aspect"] == a and r["term"] != ""})
-        conds = []
-        if ws:
-            conds.append(F.arrays_overlap(toks, F.array(*[F.lit(w) for w in ws])))
-        conds += [text_norm.contains(p) for p in ps]
-        flag = F.lit(False)
-        for c in conds:
-            flag = flag | c
-        out.append(F.coalesce(flag, F.lit(False)).alias(f"aspect_{a}"))
-    return out
+    phrases = phrases.filter("term != ''")
+    terms = surface.withColumn("kind", F.lit("word")).union(phrases.withColumn("kind", F.lit("phrase")))
+    rows = terms.limit(inline_limit + 1).collect()
+    if len(rows) > inline_limit:
+        return _joined_aspects(df, surface, phrases)
+    text, tokens = F.col("text_norm"), letter_tokens("text_norm")
+    flags = []
+    for a in ASPECTS:
+        words = sorted(r["term"] for r in rows if (r["aspect"], r["kind"]) == (a, "word"))
+        hits = [F.arrays_overlap(tokens, F.array(*[F.lit(w) for w in words]))] if words else []
+        hits += [text.contains(r["term"]) for r in rows if (r["aspect"], r["kind"]) == (a, "phrase")]
+        flags.append(F.coalesce(reduce(lambda x, y: x | y, hits, F.lit(False)), F.lit(False)).alias(f"aspect_{a}"))
+    return df.select("*", *flags)
+
+
+def _joined_aspects(df: DataFrame, surface: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Aspects by joins on tokens and on the substrings that are as long as some phrase."""
+    lengths = [r[0] for r in phrases.select(F.length("term")).distinct().collect()]
+    text = F.col("text_norm")
+
+    def substrings(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.length(text) - n + 1)
+        return F.when(F.length(text) >= n, F.transform(starts, lambda i: F.substring(text, i, F.lit(n)))).otherwise(
+            F.array().cast("array<string>"))
+
+    parts = [substrings(n) for n in lengths]
+    key = ["file", "line_no"]
+    found = df.select(*key, F.explode(F.array_distinct(letter_tokens("text_norm"))).alias("term")).join(surface, "term")
+    if parts:
+        found = found.union(df.select(*key, F.explode(F.array_distinct(F.concat(*parts))).alias("term")).join(phrases, "term"))
+    flags = found.groupBy(*key).agg(*[F.bool_or(F.col("aspect") == a).alias(f"aspect_{a}") for a in ASPECTS])
+    return df.join(flags, key, "left").fillna(False, ASPECT_COLUMNS).select(*df.columns, *ASPECT_COLUMNS)
 
 
 def tag_aspects(normalized: DataFrame, lexicon: DataFrame, forms: DataFrame) -> DataFrame:
     """Aspect flags of every normalised text."""
-    return normalized.select("file", "line_no", *aspect_flags(F.col("text_norm"), lexicon, forms))
+    return with_aspects(normalized, lexicon, forms).drop("text_norm")
 
 
 def dedupe_reviews(reviews: DataFrame) -> DataFrame:
     """Keep the row with the smallest (file, line_no) of each (nmId, text, mark).
 
-    A grouped min of a struct led by the key: partial aggregation collapses
-    repeated texts on the map side, so a text dumped thousands of times for
-    one popular product never lands whole on one task.
+    Rows are grouped by a digest of the text, so no full text is a sort key.
+    Partial aggregation collapses repeated texts on the map side, so a text
+    dumped thousands of times for one popular product never lands whole on
+    one task.
     """
-    rest = [c for c in REVIEW_COLUMNS if c not in ("nmId", "text", "mark")]
-    g = reviews.groupBy("nmId", "text", "mark").agg(F.min(F.struct(*rest)).alias("r"))
-    return g.select(*[F.col(f"r.{c}").alias(c) if c in rest else F.col(c) for c in REVIEW_COLUMNS])
+    rest = ["file", "line_no", *(c for c in REVIEW_COLUMNS if c not in ("file", "line_no", "nmId", "mark"))]
+    g = reviews.groupBy("nmId", "mark", F.sha2("text", 256).alias("_digest")).agg(F.min(F.struct(*rest)).alias("r"))
+    return g.select("nmId", "mark", "r.*").select(*REVIEW_COLUMNS)
 
 
 def clean_reviews(reviews: DataFrame, lexicon: DataFrame, forms: DataFrame) -> DataFrame:
     """Deduplicated, normalised, word-counted and aspect-tagged reviews."""
-    d = dedupe_reviews(reviews).withColumn("text_norm", normalize_text("text"))
-    d = d.filter(F.col("text_norm") != "")
-    return d.select(*REVIEW_COLUMNS, "text_norm", word_count("text_norm").alias("n_words"),
-                    *aspect_flags(F.col("text_norm"), lexicon, forms))
+    d = with_once(dedupe_reviews(reviews), "text_norm", normalize_text("text")).filter(F.col("text_norm") != "")
+    return with_aspects(d.withColumn("n_words", word_count("text_norm")), lexicon, forms)
 
 
-def clean_catalog(catalog: DataFrame) -> DataFrame:
-    """First row per product (by category then seq), kept only if rating, reviews and price are positive.
+def first_products(catalog: DataFrame) -> DataFrame:
+    """First row per product, by category then seq, rated or not.
 
     brand is trimmed, blank or null becoming 'unknown'; title_len is the
-    name's length in characters, 0 when null.  The catalog is bounded by
-    the quota per category.
+    name's length in characters, 0 when null.
     """
     first = catalog.groupBy("nmId").agg(
         F.min_by(F.struct("name", "brand", "category", "price", "rating", "n_reviews", "n_photos", "n_colors"),
                  F.struct("category", "seq")).alias("r"))
     r = first.select("nmId", "r.*")
-    r = r.filter((F.col("rating") > 0) & (F.col("n_reviews") > 0) & F.col("price").isNotNull() & (F.col("price") > 0))
     brand = strip_unicode("brand")
     return r.select(
         "nmId", "name",
@@ -177,6 +191,11 @@ def clean_catalog(catalog: DataFrame) -> DataFrame:
     )
 
 
+def clean_catalog(catalog: DataFrame) -> DataFrame:
+    """First row per product, kept only if rating, reviews and price are positive."""
+    return first_products(catalog).filter("rating > 0 and n_reviews > 0 and price > 0")
+
+
 def reviewed_products(clean_cat: DataFrame, clean_rev: DataFrame) -> DataFrame:
     """Clean catalog products with at least one clean review, with their count."""
     counts = clean_rev.groupBy("nmId").agg(F.count(F.lit(1)).alias("n_clean_reviews"))

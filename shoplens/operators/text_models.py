@@ -2,8 +2,8 @@
 
 Sparse term vectors are built JVM-side (``CountVectorizerModel`` over a
 fitted, bounded vocabulary, then idf scaling and L2 normalisation), so no
-Python touches a row on the classifier path.  NMF keeps W distributed,
-aggregates W'X and W'W per iteration and broadcasts the small H.
+Python touches a row on the classifier path.  NMF solves W batch by batch,
+aggregates W'X and W'W per pass and broadcasts the small H.
 """
 
 from __future__ import annotations
@@ -14,10 +14,9 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import DenseVector, SparseVector, VectorUDT
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .joins import bounded_rows
 from .text_features import KEY, count_terms, review_terms, term_counts, fit_tfidf_vocabulary
@@ -108,74 +107,58 @@ def _sparse_rows(weights: DataFrame, vocab: DataFrame) -> DataFrame:
         *KEY, F.transform("_e", lambda e: e["index"]).alias("idx"), F.transform("_e", lambda e: e["weight"]).alias("val"))
 
 
-def nmf(rows: DataFrame, n_terms: int, k: int = 5, iterations: int = 20, seed: int = 42,
-        checkpoint_every: int = 5) -> tuple[np.ndarray, float, DataFrame]:
-    """Factorise X ~ W H (W, H >= 0) by multiplicative updates on the Frobenius error.
+def nmf(rows: DataFrame, n_terms: int, k: int = 5, max_passes: int = 100, tolerance: float = 1e-4, seed: int = 42,
+        inner: int = 10) -> tuple[np.ndarray, float]:
+    """Factorise X ~ W H (W, H >= 0) by multiplicative updates on the squared Frobenius error.
 
-    rows: (file, line_no, idx, val) sparse document rows.  W stays a
-    column of the distributed rows; each iteration updates W row by row
-    against the broadcast H and sums W'X, W'W and the error per task, which
-    are model-sized.  Returns (H, final squared error, rows with W).
+    rows: (file, line_no, idx, val) sparse document rows. In each pass a batch solves its rows of W against the
+    broadcast H and adds up W'X, W'W and the error; only these sums, one row per term, reach the driver. The fit ends
+    when a pass lowers the error by less than ``tolerance`` of it. Returns (H, squared error).
     """
     spark = rows.sparkSession
-    rng = np.random.default_rng(seed)
-    H = rng.random((k, n_terms)) + 0.1
-    eps = 1e-10
-    w_schema = T.StructType(rows.schema.fields + [T.StructField("w", T.ArrayType(T.DoubleType()))])
-    cur = rows.withColumn("w", F.array(*[F.lit(1.0 / k) for _ in range(k)])).persist()
-    stat_schema = "wtx array<double>, wtw array<double>, err double"
-    err = float("nan")
-    for it in range(iterations):
-        bH = spark.sparkContext.broadcast(H)
-
-        def update_w(batches, bH=bH):
-            Hm = bH.value
-            HHt = Hm @ Hm.T
+    H = np.random.default_rng(seed).random((k, n_terms)) + 0.1
+    sums = [f"s{t}" for t in range(k)]
+    err = np.inf
+    for _ in range(max_passes):
+        shared = spark.sparkContext.broadcast(H)
+
+        def partial(batches, shared=shared):
+            Hm = shared.value
+            gram = Hm @ Hm.T
+            wtx, wtw, e = np.zeros_like(Hm), np.zeros((k, k)), 0.0
             for pdf in batches:
-                ws = []
-                for idx, val, w in zip(pdf["idx"], pdf["val"], pdf["w"]):
-                    w = np.asarray(w, dtype=float)
-                    xh = Hm[:, np.asarray(idx, dtype=int)] @ np.asarray(val, dtype=float)
-                    w = w * xh / (w @ HHt + eps)
-                    ws.append(w.tolist())
-                out = pdf.copy()
-                out["w"] = ws
-                yield out
-
-        nxt = cur.mapInPandas(update_w, w_schema)
-        if (it + 1) % checkpoint_every == 0:
-            nxt = nxt.checkpoint(eager=True)
-        else:
-            nxt = nxt.persist()
-
-        def partial(batches, bH=bH):
-            Hm = bH.value
-            wtx = np.zeros_like(Hm)
-            wtw = np.zeros((Hm.shape[0], Hm.shape[0]))
-            e = 0.0
-            for pdf in batches:
-                for idx, val, w in zip(pdf["idx"], pdf["val"], pdf["w"]):
-                    w = np.asarray(w, dtype=float)
-                    idx = np.asarray(idx, dtype=int)
-                    val = np.asarray(val, dtype=float)
-                    np.add.at(wtx, (slice(None), idx), np.outer(w, val))
-                    wtw += np.outer(w, w)
-                    r = w @ Hm
-                    e += float(r @ r - 2 * (r[idx] @ val) + val @ val)
-            yield pd.DataFrame({"wtx": [wtx.ravel().tolist()], "wtw": [wtw.ravel().tolist()], "err": [e]})
-
-        parts = nxt.mapInPandas(partial, stat_schema).collect()
-        wtx = sum(np.asarray(p["wtx"]) for p in parts).reshape(k, n_terms)
-        wtw = sum(np.asarray(p["wtw"]) for p in parts).reshape(k, k)
-        err = float(sum(p["err"] for p in parts))
-        H = H * wtx / (wtw @ H + eps)
-        cur.unpersist(blocking=True)
-        cur = nxt
-    return H, err, cur
+                if not len(pdf):
+                    continue
+                sizes = pdf["idx"].str.len().to_numpy()
+                idx, val = np.concatenate(pdf["idx"].to_numpy()), np.concatenate(pdf["val"].to_numpy())
+                starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+                xh = np.add.reduceat(Hm[:, idx] * val, starts, axis=1).T
+                w = np.full((len(pdf), k), 1.0 / k)
+                for _ in range(inner):
+                    w *= xh / (w @ gram + 1e-10)
+                spread = np.repeat(w, sizes, axis=0)
+                for t in range(k):
+                    wtx[t] += np.bincount(idx, spread[:, t] * val, minlength=n_terms)
+                wtw += w.T @ w
+                e += float(val @ val - 2 * (w * xh).sum() + ((w @ gram) * w).sum())
+            table = np.hstack([wtx, wtw, np.full((k, 1), e)])
+            yield pd.DataFrame({"place": np.arange(table.shape[1])} | dict(zip(sums, table)))
+
+        parts = rows.select("idx", "val").mapInPandas(partial, "place long, " + ", ".join(f"{c} double" for c in sums))
+        total = parts.groupBy("place").agg(*[F.sum(c).alias(c) for c in sums]).orderBy("place").toPandas()[sums].to_numpy().T
+        wtx, wtw, now = total[:, :n_terms], total[:, n_terms:-1], float(total[0, -1])
+        shared.unpersist()
+        done = err - now < tolerance * now
+        err = now
+        if done:
+            break
+        for _ in range(inner):
+            H = H * wtx / (wtw @ H + 1e-10)
+    return H, err
 
 
 def nmf_topics(neg: DataFrame, stop_list: list[str], k: int = 5, top: int = 8, min_df: int = 5,
-               max_features: int = 3000, iterations: int = 20, seed: int = 42) -> tuple[DataFrame, dict]:
+               max_features: int = 3000, seed: int = 42) -> tuple[DataFrame, dict]:
     """NMF topics of the negatives' TF-IDF with each topic's top terms, plus fit diagnostics."""
     counts = term_counts(neg, review_terms(neg, stop_list=stop_list), keep=[]).persist()
     vocab = fit_tfidf_vocabulary(counts, neg.count(), min_df, max_features).persist()
@@ -183,8 +166,8 @@ def nmf_topics(neg: DataFrame, stop_list: list[str], k: int = 5, top: int = 8, m
 
     rows = _sparse_rows(tfidf_weights(counts, vocab, keep=[]), vocab).persist()
     terms = [r["term"] for r in bounded_rows(vocab.select("index", "term").orderBy("index"), MAX_VOCAB, "nmf vocabulary")]
-    H, err, _ = nmf(rows, len(terms), k, iterations, seed)
-    H1, err1, _ = nmf(rows, len(terms), 1, iterations, seed)
+    H, err = nmf(rows, len(terms), k, seed=seed)
+    _, err1 = nmf(rows, len(terms), 1, seed=seed)
     out = []
     for t in range(k):
         order = np.argsort(-H[t], kind="stable")[:top]

@@ -48,9 +48,7 @@ def stale_page_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product catalog from landed pages; written as a table."""
-    st = stages_for(spark, data_dir)
-    path = sinks.write_table(st.catalog, new_run_dir(spark, "catalog"))
-    return spark.read.parquet(path)
+    return stages_for(spark, data_dir).catalog
 
 
 def crawl_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +64,7 @@ def catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog cleaned for rating models; written as a table."""
-    st = stages_for(spark, data_dir)
-    path = sinks.write_table(st.clean_catalog, new_run_dir(spark, "clean_catalog"))
-    return spark.read.parquet(path)
+    return stages_for(spark, data_dir).clean_catalog
 
 
 def split_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,9 +166,7 @@ def review_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated, normalised, aspect-tagged reviews; written as a table."""
-    st = stages_for(spark, data_dir)
-    path = sinks.write_table(st.clean_reviews, new_run_dir(spark, "clean_reviews"))
-    return spark.read.parquet(path)
+    return stages_for(spark, data_dir).clean_reviews
 
 
 def split_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,9 +344,9 @@ def risk_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     st = stages_for(spark, data_dir)
     report = _risk_report(st.split_catalog, st.tabular, st.clean_reviews, k)
     root = new_run_dir(spark, "risk_report")
-    sinks.write_table(report, f"{root}/table")
-    sinks.export_csv(report, f"{root}/csv")
-    return spark.read.parquet(f"{root}/table")
+    written = spark.read.parquet(sinks.write_table(report, f"{root}/table"))
+    sinks.export_csv(written, f"{root}/csv")
+    return written
 
 
 # ------------------------------------------------------------------ run log
@@ -468,21 +462,23 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescore_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save ridge coefficients and the split, reload both, recompute validation RMSE and
-    show it beside the value logged for the same run name in the run log."""
+    """Save the boosted model, the mean and their features; reload all, recompute the validation RMSE of both
+    and show it beside the value that the run log has for the run of that name."""
+    from pyspark.ml.regression import GBTRegressionModel
+
     st = stages_for(spark, data_dir)
     root = new_run_dir(spark, "rescore")
-    model = models.fit_ridge(st.tabular)
-    sinks.write_table(model.coefficients(spark), f"{root}/model")
+    models.fit_gbt(st.tabular, seed=st.seed).save(f"{root}/hist_boosting")
+    sinks.write_table(st.tabular.filter("split = 'train'").agg(F.avg("label").alias("pred")), f"{root}/mean_baseline")
     sinks.write_splits(st.tabular, f"{root}/features")
-    coefs = {r["index"]: r["coef"] for r in spark.read.parquet(f"{root}/model").collect()}
-    import numpy as np
-
-    reloaded = models.RidgeModel(np.array([coefs[i] for i in range(len(coefs) - 1)]), coefs[-1])
-    feats = sinks.read_splits(spark, f"{root}/features")
-    s = models.score(feats, reloaded)
-    m = metrics.regression_metrics(s.withColumnRenamed("label", "rating")).filter("split = 'val'").first()
-    logged = runs.latest_runs(st.table("run_log")).filter(
-        (F.col("experiment") == "rating-tabular") & (F.col("run") == "ridge")).select("val_rmse").first()
-    return spark.createDataFrame([("rating-tabular", "ridge", float(m["rmse"]), logged[0] if logged else None)],
-                                 "experiment string, run string, recomputed_val_rmse double, logged_val_rmse double")
+    val = sinks.read_splits(spark, f"{root}/features").filter("split = 'val'")
+    columns = [F.col("label").alias("rating"), "pred"]
+    boosted = models.score(val, GBTRegressionModel.load(f"{root}/hist_boosting")).select(
+        F.lit("hist_boosting").alias("run"), *columns)
+    mean = val.join(F.broadcast(spark.read.parquet(f"{root}/mean_baseline"))).select(
+        F.lit("mean_baseline").alias("run"), *columns)
+    again = metrics.regression_metrics(boosted.union(mean), by="run")
+    logged = runs.latest_runs(st.table("run_log")).filter("experiment = 'rating-tabular'")
+    return again.join(logged, "run", "left").select(
+        F.lit("rating-tabular").alias("experiment"), "run", again["rmse"].alias("recomputed_val_rmse"),
+        F.coalesce("best_val_rmse", "val_rmse").alias("logged_val_rmse"))

@@ -1,10 +1,10 @@
 """Shared stages of the catalog and review jobs, materialised once per data folder.
 
 Like the stage files of a batch workflow, each stage (catalog, matched
-reviews, clean tables, splits, features) is computed once and
-checkpointed to the session's reliable checkpoint folder, so later jobs in
-the same session reuse it instead of recomputing its lineage, and a lost
-executor never forces a recomputation from the raw dump.
+reviews, clean tables, splits, features) is computed once and written as
+Parquet to the shared stage folder, so later jobs in the same session scan
+the columns they need, and a lost executor never forces a recomputation from
+the raw dump.  New or changed input files start a new set of stages.
 """
 
 from __future__ import annotations
@@ -16,20 +16,28 @@ from pyspark.sql import functions as F
 
 from ..operators import crawl, features, reviews, sampling
 from ..sources.tables import read_table
+from .storage import stored
 
-_STAGES: dict[tuple[str, str], "Stages"] = {}
+_STAGES: dict[tuple[str, str, int], "Stages"] = {}
+
+
+def input_version(spark: SparkSession, data_dir: str) -> int:
+    """A hash of the names, sizes and times of a data folder's files."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+             .load(data_dir).select(F.xxhash64("path", "length", "modificationTime").alias("h")))
+    return files.agg(F.bit_xor("h")).first()[0] or 0
 
 
 def stages_for(spark: SparkSession, data_dir: str) -> "Stages":
     """The stage set of ``data_dir`` for this Spark application."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), input_version(spark, data_dir))
     if key not in _STAGES:
         _STAGES[key] = Stages(spark, data_dir.rstrip("/"))
     return _STAGES[key]
 
 
 class Stages:
-    """Lazily built, checkpointed stage tables of one data folder."""
+    """Lazily built, stored stage tables of one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, quota: int = crawl.DEFAULT_QUOTA,
                  seed: int = sampling.DEFAULT_SEED):
@@ -67,12 +75,12 @@ class Stages:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return crawl.build_catalog(self.pages, self.quota, walk=self.walk).checkpoint(eager=True)
+        return stored(crawl.build_catalog(self.pages, self.quota, walk=self.walk), "catalog")
 
     @cached_property
     def matched(self) -> DataFrame:
         """Parsed dump lines of catalog products, before the mark and text filter."""
-        return reviews.match_reviews(self.lines, self.catalog).checkpoint(eager=True)
+        return stored(reviews.match_reviews(self.lines, self.catalog), "matched")
 
     @cached_property
     def reviews(self) -> DataFrame:
@@ -82,21 +90,26 @@ class Stages:
 
     @cached_property
     def clean_catalog(self) -> DataFrame:
-        return reviews.clean_catalog(self.catalog).checkpoint(eager=True)
+        return stored(reviews.clean_catalog(self.catalog), "clean_catalog")
 
     @cached_property
     def clean_reviews(self) -> DataFrame:
-        return reviews.clean_reviews(self.reviews, self.lexicon, self.forms).checkpoint(eager=True)
+        return stored(reviews.clean_reviews(self.reviews, self.lexicon, self.forms), "clean_reviews")
 
     @cached_property
     def split_catalog(self) -> DataFrame:
-        return sampling.split_random(self.clean_catalog, ["nmId"], self.seed).checkpoint(eager=True)
+        return stored(sampling.split_random(self.clean_catalog, ["nmId"], self.seed), "split_catalog")
 
     @cached_property
     def split_reviews(self) -> DataFrame:
-        return sampling.split_stratified(self.clean_reviews, "mark", ["file", "line_no"], self.seed).checkpoint(
-            eager=True)
+        return stored(sampling.split_stratified(self.clean_reviews, "mark", ["file", "line_no"], self.seed), "split_reviews")
 
     @cached_property
     def tabular(self) -> DataFrame:
-        return features.tabular_features(self.split_catalog, self.seed).checkpoint(eager=True)
+        return stored(features.tabular_features(self.split_catalog, self.seed), "tabular")
+
+    @cached_property
+    def network_rows(self) -> DataFrame:
+        """The tabular features with the brand's index."""
+        brands = features.index_category(self.split_catalog).select("nmId", "brand_idx")
+        return stored(self.tabular.join(brands, "nmId"), "network_rows")

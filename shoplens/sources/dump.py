@@ -2,9 +2,9 @@
 
 Lines arrive as the ``review_lines`` table (file, line_no, landed_at, line)
 or as zstd-compressed JSON-lines files, which Spark's text reader decodes
-natively (one task per file: zstd is not splittable).  Each line is parsed
-into a VARIANT so that a mark written as 4, 4.7, "4" or "4.0" keeps its JSON
-type; malformed lines parse to null and are skipped, never fatal.
+natively.  Each line is parsed once, into a VARIANT, so that a mark written as
+4, 4.7, "4" or "4.0" keeps its JSON type; malformed lines are skipped, never
+fatal.
 """
 
 from __future__ import annotations
@@ -13,38 +13,48 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.marks import json_integer, resolve_mark
+from ..functions.once import with_once
 from ..functions.text import strip_unicode
 
 
 def read_dump_files(spark: SparkSession, root: str) -> DataFrame:
     """Scan ``*.jsonl.zst`` (or plain ``*.jsonl``) files recursively under ``root``.
 
-    line_no is the 0-based line number within each file.  Files are not
-    split, so the position of a line inside its file is the row's position
-    within its task.
+    line_no is the 0-based line number within each file.  Plain files may be
+    read in several pieces; the piece's start orders them.
     """
     raw = (
         spark.read.option("recursiveFileLookup", True)
         .text(root)
         .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"),
-                F.col("_metadata.file_modification_time").alias("landed_at"))
+                F.col("_metadata.file_modification_time").alias("landed_at"),
+                F.col("_metadata.file_block_start").alias("_start"))
     )
-    # Each file is read by exactly one task in file order, so the row id
-    # within the file follows line order.
+    # Each piece is read by one task in file order, so the row id within the piece follows line order.
     rid = raw.withColumn("_id", F.monotonically_increasing_id())
-    w = Window.partitionBy("file").orderBy("_id")
-    return rid.withColumn("line_no", (F.row_number().over(w) - 1).cast("bigint")).drop("_id")
+    pieces = rid.groupBy("file", "_start").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select("file", "_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    w = Window.partitionBy("file", "_start").orderBy("_id")
+    return (rid.join(offsets, ["file", "_start"])
+            .withColumn("line_no", (F.col("_before") + F.row_number().over(w) - 1).cast("bigint"))
+            .select("line", "file", "landed_at", "line_no"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse each line; keep only lines that are one JSON object.
 
     Adds ``v`` (VARIANT), ``nmId`` (only when a JSON integer) and ``mark``.
+    The parser stops at the end of the first value, so each line is parsed as
+    the first element of an array that ends with the line's hash: text after
+    the object breaks the array.  Of a repeated key the last value counts.
     """
-    v = F.try_parse_json("line")
-    parsed = lines.select("file", "line_no", F.col("line"), v.alias("v"))
-    parsed = parsed.filter(F.col("v").isNotNull() & F.col("line").rlike("^\\s*\\{"))
-    return parsed.select(
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    end = F.xxhash64("line")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "line", F.lit(","), end.cast("string"), F.lit("]")))
+    parsed = with_once(lines.select("file", "line_no", "line").filter(F.col("line").rlike("^\\s*\\{")), "w", wrapped)
+    parsed = parsed.filter(F.try_variant_get("w", "$[1]", "bigint") == end)
+    return with_once(parsed, "v", F.try_variant_get("w", "$[0]", "variant")).select(
         "file", "line_no", "v",
         json_integer("v", "nmId").alias("nmId"),
         resolve_mark("v").alias("mark"),

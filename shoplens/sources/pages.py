@@ -10,10 +10,11 @@ non-array body marks the page unreadable and is never fatal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.once import with_once
 from ..functions.products import product_columns, product_price
 
 SIZE_PRICE = T.StructType(
@@ -50,15 +51,26 @@ PAGE_BODY_SCHEMA = T.ArrayType(PRODUCT_SCHEMA)
 PAGE_KEY = ["category", "query_ord", "query_tag", "page"]
 
 
+def json_array(body: Column, item: T.StructType) -> Column:
+    """A body that is one whole JSON array, parsed; else null.
+
+    The parser stops at the end of the first value, so the body is parsed as
+    a field with the body's hash after it: a cut-off array, or text behind
+    it, leaves the hash unread.
+    """
+    end = F.xxhash64(body)
+    schema = T.StructType([T.StructField("items", T.ArrayType(item)), T.StructField("end", T.LongType())])
+    whole = F.from_json(F.concat(F.lit('{"items":'), body, F.lit(',"end":'), end.cast("string"), F.lit("}")), schema)
+    return F.transform(F.array(whole), lambda w: F.when(body.rlike("^\\s*\\[") & (w["end"] == end), w["items"]))[0]
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``products`` (parsed array, null when unreadable) and ``readable``.
 
-    Spark's JSON reader wraps a bare object into a one-element array, so a
-    body must also start with '[' to count as a page.
+    See ``json_array`` for what counts as readable.
     """
-    body = F.col("body")
-    parsed = F.when(body.rlike("^\\s*\\["), F.from_json(body, PAGE_BODY_SCHEMA))
-    return pages.withColumn("products", parsed).withColumn("readable", F.col("products").isNotNull())
+    return with_once(pages, "products", json_array(F.col("body"), PRODUCT_SCHEMA)).withColumn(
+        "readable", F.col("products").isNotNull())
 
 
 def read_product_pages(spark: SparkSession, path: str) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from shoplens.operators import reviews
+from shoplens.sources.dump import read_dump_files
 
 
 def _py_mark(rec):
@@ -105,3 +106,44 @@ def test_clean_catalog_first_row_then_filter(spark):
                                      "rating double, n_reviews bigint, n_photos bigint, n_colors bigint, seq bigint")
     got = [(r.nmId, r.brand, r.title_len) for r in reviews.clean_catalog(df).collect()]
     assert got == [(2, "unknown", 0)]
+
+
+def test_only_whole_objects_count_and_repeated_keys_keep_the_last(spark):
+    # Dump lines invented for the test.
+    lines = spark.createDataFrame([
+        ("f", 0, '{"nmId": 1, "mark": 5, "text": "a"} junk'),
+        ("f", 1, '{"nmId": 1, "mark": 5, "text": "a"}{"nmId": 2}'),
+        ("f", 2, '{"nmId": 1, "mark": 5, "text": "a"}], 7'),
+        ("f", 3, '{"nmId": 1, "mark": 5, "text": "a"}, 7'),
+        ("f", 4, '{"nmId": 1, "mark": 5, "text": "a", "nmId": 2}  '),
+        ("f", 5, '[{"nmId": 1, "mark": 5, "text": "a"}]'),
+        ("f", 6, None),
+    ], "file string, line_no bigint, line string")
+    assert [(r.line_no, r.nmId) for r in reviews.usable_reviews(lines).collect()] == [(4, 2)]
+
+
+def test_each_line_is_parsed_once(spark):
+    lines = spark.createDataFrame([("f", 0, "{}")], "file string, line_no bigint, line string")
+    plan = reviews.usable_reviews(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.lower().count("parsejson") == 1
+
+
+def test_a_large_lexicon_gives_the_same_aspects(spark, sf001):
+    lexicon, forms = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("aspect_lexicon", "word_forms"))
+    lines = spark.read.parquet(os.path.join(os.path.dirname(sf001), "sf0.001", "review_lines.parquet"))
+    texts = reviews.normalized_reviews(reviews.usable_reviews(lines)).distinct().checkpoint()
+    inline, joined = (reviews.with_aspects(texts, lexicon, forms, limit) for limit in (reviews.INLINE_FORM_LIMIT, 0))
+    assert inline.filter("aspect_size or aspect_price").count() > 0
+    assert inline.exceptAll(joined).isEmpty() and joined.exceptAll(inline).isEmpty()
+
+
+def test_dump_files_keep_their_line_numbers(spark, tmp_path):
+    # Dump lines invented for the test.
+    (tmp_path / "2024-01").mkdir()
+    (tmp_path / "2024-01" / "part-000.jsonl").write_text("".join(f'{{"nmId": {i}}}\n' for i in range(500)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        got = read_dump_files(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(got) == 500 and all(r.line == f'{{"nmId": {r.line_no}}}' for r in got)
