@@ -83,13 +83,13 @@ def fit_ridge(df: DataFrame, x: str = "features", y: str = "label", alpha: float
 
 def fit_gbt(df: DataFrame, x: str = "features", y: str = "label", split: str = "split", seed: int = DEFAULT_SEED,
             rounds: int = 100, max_depth: int = 1):
-    """Boosted regression stumps on squared error: rate 0.1, half the rows a round, 50 rows per leaf.
+    """Boosted regression stumps on squared error: rate 0.1, 50 rows per leaf. All rows take part in each round, so the fit does not depend on how they are partitioned.
 
     Ratings hold little signal, so deeper trees fit noise and do worse than the mean on new products.
     """
     train = _train(df, split).select(array_to_vector(x).alias("fv"), F.col(y).alias("y"))
     est = GBTRegressor(featuresCol="fv", labelCol="y", maxIter=rounds, stepSize=0.1, maxDepth=max_depth,
-                       minInstancesPerNode=50, subsamplingRate=0.5, maxBins=64, seed=seed)
+                       minInstancesPerNode=50, subsamplingRate=1.0, maxBins=64, seed=seed)
     return est.fit(train)
 
 

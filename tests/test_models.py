@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import models
+from shoplens.operators.text_models import nmf
 from shoplens.plans.stages import stages_for
 
 
@@ -18,3 +19,11 @@ def test_tree_models_beat_the_mean_on_new_products(spark, data_root, size):
     baseline = _test_rmse(st.tabular.withColumn("pred", F.lit(mean)))
     assert _test_rmse(models.score(st.tabular, models.fit_gbt(st.tabular, seed=st.seed))) < baseline
     assert _test_rmse(models.score(st.tabular, models.fit_forest(st.tabular, seed=st.seed))) < baseline
+
+
+def test_five_topics_fit_better_than_one(spark):
+    rows = [("f", i, [t, t + 5], [0.8, 0.6]) for i in range(200) for t in [i % 5]]
+    df = spark.createDataFrame(rows, "file string, line_no long, idx array<int>, val array<double>")
+    (topics, error), (_, single) = nmf(df, 10, 5), nmf(df, 10, 1)
+    assert error < 0.5 * single
+    assert topics.shape == (5, 10) and (topics >= 0).all()
