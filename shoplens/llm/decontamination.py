@@ -1,13 +1,12 @@
 """Find benchmark items in training texts, also after edits.
 
-Every item gives seeds: its word n-grams that are rarest in the corpus. Tasks look the seeds up in each text. Where
-some occur, Smith-Waterman alignment scores the passage around them against the item, so that a copy with changed,
-added or missing words still counts.
+Every n-gram of an item's words is a seed, since any of them may be all that edits left intact. Tasks look the seeds up
+in each text. Where some occur and the passage around them has enough of the item's words, Smith-Waterman alignment
+scores it against the item, so that a copy with changed, added or missing words still counts.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,8 +19,6 @@ from pyspark.sql import functions as F
 from .text_arrays import FOLDED, pieces, prefix_hashes, shingles, span_hashes, words
 
 SEED_WORDS = 3
-#: Share of an item's n-grams that are seeds, the rarest first.
-SEED_SHARE = 0.7
 #: Least alignment score, as a share of the score of an exact copy.
 MIN_SCORE = 0.6
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -70,23 +67,6 @@ def align(item: np.ndarray, passage: np.ndarray) -> float:
     return best / (MATCH * len(item)) if len(item) else 0.0
 
 
-def _seed_frequencies(docs: DataFrame, text_col: str, grams: np.ndarray) -> dict[int, int]:
-    """How often the corpus has each of `grams`."""
-    shared = docs.sparkSession.sparkContext.broadcast(Seeds(grams))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = shared.value
-        total = np.zeros(len(seeds.hashes), np.int64)
-        for batch in batches:
-            for _, _, _, own in _hashed(batch.column(0)):
-                total += np.bincount(seeds.find(own)[1], minlength=len(total))
-        at = np.flatnonzero(total)
-        yield pa.record_batch([seeds.hashes[at].view(np.int64), total[at]], ["gram", "n"])
-
-    counts = docs.select(F.col(text_col).cast("string")).mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n"))
-    return {g % (1 << 64): n for g, n in counts.collect()}
-
-
 def _items(block: pd.DataFrame) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Word hashes and n-gram hashes of each item; an item too short for an n-gram has none."""
     all_words, grams = [], []
@@ -97,6 +77,14 @@ def _items(block: pd.DataFrame) -> tuple[list[np.ndarray], list[np.ndarray]]:
     return all_words, grams
 
 
+def _owners(seeds: Seeds, grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The items that have each seed: seed i is in items[starts[i] : starts[i + 1]]."""
+    own = [np.unique(g[g != 0]) for g in grams]
+    seed = np.searchsorted(seeds.hashes, np.concatenate(own))
+    item = np.repeat(np.arange(len(own)), [len(g) for g in own])
+    return np.searchsorted(np.sort(seed), np.arange(len(seeds.hashes) + 1)), item[np.argsort(seed, kind="stable")]
+
+
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[pd.DataFrame]:
     """The items in blocks of bounded size, so that any benchmark fits in the tasks' memory."""
     block, size = [], 0
@@ -117,26 +105,41 @@ def _passages(places: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         yield int(group[0]) - size, int(group[-1]) + size
 
 
+def _hits(first: np.ndarray, places: np.ndarray, seed: np.ndarray, starts: np.ndarray,
+          items: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Each text and item that share seeds, with the ascending places of those in the text."""
+    size = starts[seed + 1] - starts[seed]
+    at = np.repeat(places, size)
+    item = items[np.arange(len(at)) + np.repeat(starts[seed] - np.cumsum(size) + size, size)]
+    text = np.searchsorted(first, at, "right") - 1
+    order = np.lexsort((at, item, text))
+    at, item, text = at[order], item[order], text[order]
+    cuts = np.flatnonzero((np.diff(item) != 0) | (np.diff(text) != 0)) + 1
+    for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(at)]):
+        if a < b:
+            yield int(text[a]), int(item[a]), at[a:b]
+
+
 def _search(shared: Broadcast, min_score: float) -> Callable[[Iterator[pd.Series]], Iterator[pd.DataFrame]]:
     """The function that scores texts against one block of items."""
+    def score(mine: np.ndarray, passage: np.ndarray) -> float:
+        """The alignment score, or 0 where too few of the item's words occur to reach the least score."""
+        there = set(passage.tolist())
+        return align(mine, passage) if sum(w in there for w in mine.tolist()) >= min_score * len(mine) - 1e-6 else 0.0
+
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        seeds, owners, item_words, names = shared.value
+        seeds, starts, items, item_words, names = shared.value
         for texts in batches:
             found: list[list] = [[] for _ in range(len(texts))]
             best = np.zeros(len(texts))
             for row, hashes, first, own in _hashed(pa.array(texts, pa.string(), from_pandas=True)):
-                hits: dict[tuple[int, int], list[int]] = defaultdict(list)
-                places, which = seeds.find(own)
-                for text, place, seed in zip((np.searchsorted(first, places, "right") - 1).tolist(), places.tolist(), which.tolist()):
-                    for item in owners[seed]:
-                        hits[text, item].append(place)
-                for (text, item), at in hits.items():
+                for text, item, at in _hits(first, *seeds.find(own), starts, items):
                     mine = item_words[item]
-                    score = max(align(mine, hashes[max(a, first[text]) : min(b, first[text + 1])])
-                                for a, b in _passages(np.array(at), len(mine)))
-                    if score >= min_score:
+                    top = max(score(mine, hashes[max(a, first[text]) : min(b, first[text + 1])])
+                              for a, b in _passages(at, len(mine)))
+                    if top >= min_score:
                         found[row + text].append(names[item])
-                        best[row + text] = max(best[row + text], score)
+                        best[row + text] = max(best[row + text], top)
             yield pd.DataFrame({"items": found, "score": best})
 
     return run
@@ -156,15 +159,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
         item_words, grams = _items(block)
         if not sum(map(len, grams)):
             continue
-        seen = _seed_frequencies(docs, text_col, np.concatenate(grams))
-        items_of: dict[int, list[int]] = defaultdict(list)
-        for i, own in enumerate(grams):
-            ranked = sorted(set(own.tolist()), key=lambda g: (seen.get(g, 0), g))
-            for g in ranked[: max(1, round(SEED_SHARE * len(ranked)))] if ranked else []:
-                items_of[g].append(i)
-        seeds = Seeds(np.array(list(items_of), np.uint64))
-        owners = [items_of[g] for g in seeds.hashes.tolist()]
-        shared = docs.sparkSession.sparkContext.broadcast((seeds, owners, item_words, block["item"].tolist()))
+        seeds = Seeds(np.concatenate(grams))
+        shared = docs.sparkSession.sparkContext.broadcast((seeds, *_owners(seeds, grams), item_words, block["item"].tolist()))
 
         look = F.pandas_udf(_search(shared, min_score), f"items array<{kind}>, score double")
         out = (out.withColumn("__leak", look(F.col(text_col).cast("string")))

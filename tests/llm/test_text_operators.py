@@ -223,6 +223,20 @@ def test_leaks_are_found_after_edits(spark, docs, empty):
     assert find_leaks(empty, tests).count() == 0
 
 
+@pytest.mark.parametrize("exact_copies", [0, 3])
+def test_leaks_are_found_when_every_fourth_word_is_edited(spark, exact_copies):
+    rng = random.Random(8)
+    item = made_up(rng, 30)
+    words = item.split()
+    replaced = " ".join("new" if i % 4 == 3 else w for i, w in enumerate(words))
+    dropped = " ".join(w for i, w in enumerate(words) if i % 4 != 3)
+    texts = [f"{made_up(rng, 50)} {t} {made_up(rng, 50)}" for t in [replaced, dropped, *[item] * exact_copies]]
+    docs = spark.createDataFrame(list(enumerate([*texts, made_up(rng, 90)])), "doc_id long, text string")
+    tests = spark.createDataFrame([(10, item), (11, made_up(rng, 25))], "item_id long, text string")
+    got = {r.doc_id: r.leaked_items for r in find_leaks(docs, tests).collect()}
+    assert got == {i: [10] for i in range(len(texts))} | {len(texts): []}
+
+
 def test_token_counts_equal_sequential_segmentation(spark, docs, empty):
     rng = random.Random(2)
     scores = {"".join(rng.choice("abc") for _ in range(rng.randint(1, 4))).encode(): -rng.random() * 9 for _ in range(60)}
