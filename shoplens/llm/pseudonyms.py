@@ -31,6 +31,10 @@ PATTERNS = {
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",
 }
 FIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+#: The groups in which card numbers are printed. Among other numbers only these count as a card.
+PRINTED_CARD = re.compile(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?:\1\d{3})?|\d{4}([ -])\d{6}\2\d{4,5}")
+#: Where a card or phone number may end and another number begin.
+NUMBER_END = re.compile(r"(?<=\d)(?=[ -]\d)")
 #: Every match holds one of these characters.
 HINT = re.compile(r"[0-9@=:]")
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
@@ -142,19 +146,59 @@ REPLACE: dict[str, Callable[[str, bytes], str | None]] = {
     "phone": _phone}
 
 
+def _card_at(text: str, match: re.Match, key: bytes, among_numbers: bool) -> tuple[int, str | None]:
+    """End and pseudonym of the card number that a match begins with: the longest printed form, or else all of it."""
+    start, end = match.span()
+    for cut in [end, *(m.start() for m in reversed([*NUMBER_END.finditer(text, start, end)]))]:
+        if PRINTED_CARD.fullmatch(text, start, cut) and (new := _card(text[start:cut], key)):
+            return cut, new
+    return end, None if among_numbers else _card(match[0], key)
+
+
+def _phone_at(text: str, match: re.Match, key: bytes) -> tuple[int, str | None]:
+    """End and pseudonym of the phone number that a match begins with.
+
+    It ends where another value begins, or else as late as it can without cutting a number.
+    """
+    start, end = match.span()
+    cuts = [m.start() for m in NUMBER_END.finditer(text, start, end) if text[m.start()] == " "]
+    valid = [(cut, new) for cut in cuts if (new := _phone(text[start:cut], key))]
+    for cut, new in valid:
+        after = FIND.match(text, cut + 1)
+        if after and _value_at(text, after, key, False)[1] is not None:
+            return cut, new
+    whole = _phone(match[0], key)
+    return valid[-1] if valid and (not whole or re.match(r"[.-]\d", text[end : end + 2])) else (end, whole)
+
+
+def _value_at(text: str, match: re.Match, key: bytes, among_numbers: bool) -> tuple[int, str | None]:
+    """Where the value that a match begins with ends, and its pseudonym; None if there is no valid one."""
+    if match.lastgroup == "card":
+        return _card_at(text, match, key, among_numbers)
+    if match.lastgroup == "phone":
+        return _phone_at(text, match, key)
+    return match.end(), REPLACE[match.lastgroup](match[0], key)
+
+
 def pseudonymise_text(text: str, key: bytes) -> tuple[str, int]:
-    """The text with every valid value replaced, and their number."""
+    """The text with every valid value replaced, and their number.
+
+    The search goes on right after a value, and within a match that holds none.
+    """
     if not HINT.search(text):
         return text, 0
-    n = 0
-
-    def new(match: re.Match) -> str:
-        nonlocal n
-        got = REPLACE[match.lastgroup](match[0], key)
-        n += got is not None
-        return match[0] if got is None else got
-
-    return FIND.sub(new, text), n
+    parts, n, done, refused = [], 0, 0, 0
+    match = FIND.search(text)
+    while match:
+        start = match.start()
+        end, new = _value_at(text, match, key, start < refused)
+        if new is None:
+            refused, after = max(refused, end), start + 1
+        else:
+            parts += text[done:start], new
+            n, done, after = n + 1, end, end
+        match = FIND.search(text, after)
+    return "".join([*parts, text[done:]]), n
 
 
 def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFrame:

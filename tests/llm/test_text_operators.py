@@ -197,6 +197,27 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark, docs, empty):
     assert pseudonymise(empty, b"key").count() == 0
 
 
+@pytest.mark.parametrize("text, values", [  # made-up and published test numbers
+    ("+1 (826) 555-4081 190.137.223.204", ["+1 (826) 555-4081", "190.137.223.204"]),
+    ("+1 (826) 555-4081 10.20.30.40", ["+1 (826) 555-4081", "10.20.30.40"]),
+    ("+1 (826) 555-4081 4111 1111 1111 1111", ["+1 (826) 555-4081", "4111 1111 1111 1111"]),
+    ("+1 (826) 555-4081 10.20.300.400", ["+1 (826) 555-4081"]),
+    ("+1 826 555 4081 2001-02-28", ["+1 826 555 4081", "2001-02-28"]),
+    ("4111 1111 1111 1111 12/27", ["4111 1111 1111 1111"]),
+    ("4111 1111 1111 1111 123", ["4111 1111 1111 1111"]),
+    ("4111-1111-1111-1111 123", ["4111-1111-1111-1111"]),
+    ("4111111111111111 123", ["4111111111111111"]),
+    ("3782 822463 10005 1234", ["3782 822463 10005"]),
+    ("12 4111 1111 1111 1111", ["4111 1111 1111 1111"]),
+    ("4111 1111 1111 1111 5500 0000 0000 0004", ["4111 1111 1111 1111", "5500 0000 0000 0004"]),
+])
+def test_values_beside_other_numbers_get_the_pseudonyms_they_have_alone(text, values):
+    want = text
+    for value in values:
+        want = want.replace(value, pseudonymise_text(value, b"key")[0])
+    assert pseudonymise_text(f"see {text}, ok", b"key") == (f"see {want}, ok", len(values)) and want != text
+
+
 def test_later_copies_of_line_runs_go(spark, docs, empty):
     run = ["a b c d e f g h i j", "k l m n o p q r s t", "", "u v w x y z 1 2 3 4 5"]
     short = "only a few words"
