@@ -8,6 +8,7 @@ room, which a tournament tree over the sequences' free room finds in logarithmic
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -33,25 +34,41 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def read_added_tokens(path: str) -> dict[str, int]:
+    """Tokens that stand for a whole string, such as an end mark, from the tokenizer file beside a rank file, if any."""
+    beside = os.path.splitext(path)[0] + ".json"
+    if not os.path.exists(beside):
+        return {}
+    with open(beside, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 def tokenize(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text",
-             length: int = SEQUENCE, end: int = END_OF_TEXT, with_ids: bool = True) -> DataFrame:
+             length: int = SEQUENCE, end: int = END_OF_TEXT, with_ids: bool = True,
+             added: dict[str, int] | None = None) -> DataFrame:
     """Pieces of the token ids of every row: id, `start`, `length`, `ids_crc32`, `doc_tokens` and, if asked for, `ids`.
 
-    The ids of a text are followed by `end`; a null text has that id only.
+    The ids of a text are followed by `end`; a null text has that id only. Strings in `added` are one token each.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, added or {}))
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
-        coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
+        known, whole = shared.value
+        coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=known, special_tokens=whole)
+
+        def encode(text: str) -> list[int]:
+            """Ids of a text; the slower search for added tokens runs only where there is one."""
+            return coder.encode(text, allowed_special="all") if any(t in text for t in whole) else coder.encode_ordinary(text)
+
         for batch in batches:
             for row in range(0, len(batch), 500):
                 part = batch.slice(row, 500)
                 at, rest, ids = [], [], []
                 for i, text in enumerate(part.column(2).to_pylist()):
-                    tokens = np.array([*coder.encode_ordinary(text or ""), end], "<u4")
+                    tokens = np.array([*encode(text or ""), end], "<u4")
                     for start in range(0, len(tokens), length):
                         piece = tokens[start : start + length]
                         at.append(i)
@@ -127,9 +144,12 @@ def pack_documents(docs: DataFrame, ranks: dict[bytes, int] | str | None = None,
     One row for each piece: id, `start` in its document, `length`, `ids_crc32`, `doc_tokens`, the `ids` if asked for,
     `sequence_id` and `offset` there. A null or empty text is one token; long texts give several pieces; repeated
     rows and null ids are packed like others; no other column is read; an empty table gives no rows. `ranks` defaults
-    to the file byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names, and may be another file's path.
+    to the file byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names, and may be another file's path. Tokens
+    that the .json file of that name adds, such as <|endoftext|>, are encoded as one id.
     """
+    added = {}
     if not isinstance(ranks, dict):
-        ranks = read_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    cut = written(tokenize(docs, ranks, id_col, text_col, length, with_ids=with_ids), "token-pieces")
+        path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+        ranks, added = read_ranks(path), read_added_tokens(path)
+    cut = written(tokenize(docs, ranks, id_col, text_col, length, with_ids=with_ids, added=added), "token-pieces")
     return pack(cut, length).drop(ROW_KEY)

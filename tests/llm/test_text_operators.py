@@ -169,6 +169,16 @@ def test_packing_keeps_every_token(docs, empty, rows):
     assert pack_documents(empty).count() == 0
 
 
+def test_marks_in_a_text_are_single_tokens(spark):
+    from tokenizers import Tokenizer
+
+    coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["One text. <|endoftext|> Another one.", "<|endoftext|><|endoftext|>\n", "a<|endoftext|>b <|endoftext", "<|other|>"]
+    got = {p.doc_id: p.ids for p in pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {i: [*coder.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+    assert got[1].count(50256) == 2
+
+
 def test_first_fit_takes_the_first_bin_with_room():
     rng = random.Random(1)
     sizes = sorted((rng.randint(1, 50) for _ in range(300)), reverse=True)
