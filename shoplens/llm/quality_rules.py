@@ -2,8 +2,9 @@
 
 Each text gives two histograms, one of character classes and one of common function words. Summed over all documents
 of a language they are that language's reference. A text whose histogram lies far from the reference, by
-Jensen-Shannon distance, is markup, a word list, shouting or another language, and is rejected. Both distances apply
-only to texts long enough for them. All of it is DataFrame functions that run in the scan, without a shuffle of text.
+Jensen-Shannon distance, is markup, a word list, shouting or another language, and is rejected. How far is too far
+follows from how the distances of that language's texts of like length spread: short texts vary more, so their limits
+are wider. All of it is DataFrame functions that run in the scan, without a shuffle of text.
 """
 
 from __future__ import annotations
@@ -21,9 +22,14 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-#: Guards: texts with fewer characters or words than these are not held against a reference.
-MIN_CHARS_FOR_CLASSES, MIN_WORDS_FOR_COMMON = 400, 100
-MAX_CLASS_DISTANCE, MAX_COMMON_DISTANCE, MAX_SUM = 0.22, 0.65, 0.4
+#: The sum of both distances may exceed its median by so many times what the lowest tenth falls short of it.
+MAX_SPREADS = 3
+#: Lengths from one power of two of words to the next have a limit of their own if so many texts are in between.
+MIN_TEXTS = 30
+#: No limit on the sum is above MAX_SUM for texts of FULL_WORDS words or more; below, it grows as chance does.
+MAX_SUM, FULL_WORDS = 0.4, 100
+#: Texts with so many characters have a limit on the distance of character classes as well.
+MAX_CLASS_DISTANCE, MIN_CHARS_FOR_CLASSES = 0.22, 400
 #: A language with fewer characters than this in the corpus has no reference.
 MIN_REFERENCE_CHARS = 20_000
 
@@ -136,6 +142,42 @@ def language_references(measured: DataFrame, lang_col: str = "lang") -> DataFram
             .filter(F.aggregate("ref_classes", F.lit(0.0), lambda a, b: a + b) >= MIN_REFERENCE_CHARS))
 
 
+def _distances(m: Column) -> list[Column]:
+    return [js_distance(m["classes"], F.col("ref_classes")).alias("class_distance"),
+            js_distance(m["common"], F.col("ref_common")).alias("common_distance")]
+
+
+def _base_failed(m: Column) -> Column:
+    return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
+
+
+def _band(n_words: Column) -> Column:
+    """The power of two that a number of words reaches."""
+    return F.floor(F.log2(F.greatest(n_words, F.lit(1)))).cast("int")
+
+
+def language_limits(measured: DataFrame, references: DataFrame, lang_col: str) -> DataFrame:
+    """Each language's `limits` on the sum of distances, by ascending `band` of length."""
+    m = F.col("__measured")
+    far = (join_small(measured.filter(~_base_failed(m)), references, lang_col)
+           .select(lang_col, _band(m["n_words"]).alias("band"), *_distances(m)))
+    low, middle = F.col("at")[0], F.col("at")[1]
+    return (far.groupBy(lang_col, "band")
+            .agg(F.count("*").alias("n"), F.percentile_approx(F.col("class_distance") + F.col("common_distance"), [0.1, 0.5]).alias("at"))
+            .filter(F.col("n") >= MIN_TEXTS)
+            .groupBy(lang_col).agg(F.array_sort(F.collect_list(F.struct(
+                "band", (middle + MAX_SPREADS * (middle - low)).alias("most")))).alias("limits")))
+
+
+def _most(limits: Column, n_words: Column) -> Column:
+    """The limit for a text: that of its length, or else of the nearest shorter one, or the first one widened."""
+    band = _band(n_words)
+    own = F.try_element_at(F.filter(limits, lambda x: x["band"] <= band), F.lit(-1))["most"]
+    first = F.get(limits, F.lit(0))
+    widened = first["most"] * F.pow(F.lit(2.0), (first["band"] - band) / 2)
+    return F.least(F.coalesce(own, widened), MAX_SUM * F.greatest(F.lit(1.0), F.sqrt(FULL_WORDS / F.greatest(n_words, F.lit(1)))))
+
+
 def score_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                   carry: Sequence[str] | None = None) -> DataFrame:
     """Add the measures and the verdict `kept` to every row.
@@ -149,15 +191,13 @@ def score_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     kept = [F.col(c) for c in columns] + [F.col(lang_col).alias("__lang")]
     measured = written(docs.select(*kept, measure(F.coalesce(F.col(text_col), F.lit(""))).alias("__measured")), "quality")
     m, q = F.col("__measured"), F.col("quality")
-    references = language_references(measured, "__lang").withColumnRenamed("ref_lang", "__lang")
-    out = join_small(measured, references, "__lang", "left").withColumn(
+    references = written(language_references(measured, "__lang").withColumnRenamed("ref_lang", "__lang"), "quality-languages")
+    limits = language_limits(measured, references, "__lang")
+    out = join_small(measured, references.join(limits, "__lang", "left"), "__lang", "left").withColumn(
         "quality", F.struct(*[m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
-                            js_distance(m["classes"], F.col("ref_classes")).alias("class_distance"),
-                            js_distance(m["common"], F.col("ref_common")).alias("common_distance")))
-    failed = (q["n_words"] < MIN_WORDS) | (100 * q["n_repeat_words"] > MAX_REPEATED_PERCENT * q["n_words"])
-    long_enough = q["n_words"] >= MIN_WORDS_FOR_COMMON
+                            *_distances(m)))
+    failed = _base_failed(q)
     far = (((m["word_chars"] >= MIN_CHARS_FOR_CLASSES) & (q["class_distance"] > MAX_CLASS_DISTANCE))
-           | (long_enough & (q["common_distance"] > MAX_COMMON_DISTANCE))
-           | (long_enough & (q["class_distance"] + q["common_distance"] > MAX_SUM)))
+           | (q["class_distance"] + q["common_distance"] > _most(F.col("limits"), q["n_words"])))
     verdict = ~failed & ~F.coalesce(far, F.lit(False))
     return out.withColumn("quality", q.withField("base_failed", failed).withField("kept", verdict)).select(*columns, "quality")

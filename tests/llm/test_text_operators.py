@@ -95,6 +95,17 @@ def test_quality_rejects_junk_and_keeps_prose(spark, data_root):
     assert q.join(prose.select("doc_id"), "doc_id").filter("not kept").count() <= 2
 
 
+def test_quality_rejects_word_tables_of_any_length(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet"))
+    labels = spark.read.parquet(os.path.join(data_root, "sf0.1", "labels.parquet")).select("doc_id", F.col("quality").alias("good"))
+    q = score_quality(docs, carry=["doc_id"]).select("doc_id", "quality.*").join(labels, "doc_id").filter("not base_failed")
+    junk, kept_junk, long_junk, good, lost = q.agg(
+        F.expr("count_if(good = 0)"), F.expr("count_if(good = 0 and kept)"), F.expr("count_if(good = 0 and kept and n_words >= 100)"),
+        F.expr("count_if(good = 1)"), F.expr("count_if(good = 1 and not kept)")).first()
+    assert junk > 250 and kept_junk < 0.05 * junk and long_junk <= 2
+    assert good > 3000 and lost < 0.005 * good
+
+
 def test_language_of_held_out_documents(spark, data_root, docs, empty):
     real = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     model = fit_language_model(real.filter(~held_out()))
