@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.common import written
 from shoplens.llm.decontamination import find_leaks
 from shoplens.llm.line_runs import remove_repeated_runs
-from shoplens.llm.ngram_join import similar_documents
+from shoplens.llm.ngram_join import first_of_similar
 from shoplens.llm.packing import pack_documents
 from shoplens.llm.quality_rules import score_quality
 from shoplens.sources.tables import read_table
@@ -38,9 +38,8 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents that links of similarity join, keep the one with the least id."""
-    grouped = similar_documents(docs, size=SHINGLE_WORDS, percent=SIMILAR_PERCENT)
-    return grouped.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(*docs.columns)
+    """Of documents that links of similarity join, keep one row: one with the least id."""
+    return first_of_similar(docs, size=SHINGLE_WORDS, percent=SIMILAR_PERCENT)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

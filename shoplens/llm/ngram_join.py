@@ -224,6 +224,27 @@ class NgramJoin:
         return connected_components(found.union(self.links(rest)))
 
 
+def _groups(docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
+    """For each row key, `n_shingles` and the `__group` of texts that links join; null for a text without words."""
+    join = NgramJoin(docs, text_col, size, percent, row_key(id_col, text_col))
+    return (join.rows.dropDuplicates([ROW_KEY]).join(join.components(), "node", "left")
+            .select(ROW_KEY, F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("label", "node")).alias("__group")))
+
+
+def first_of_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SIZE,
+                     percent: int = PERCENT) -> DataFrame:
+    """Exactly one row of each group that `similar_documents` links: one with the least id, or any if none has an id.
+
+    Of rows that share id and text one stays, also where the text has no words; other such texts all stay.
+    """
+    groups = _groups(docs, id_col, text_col, size, percent)
+    keyed = docs.withColumn(ROW_KEY, row_key(id_col, text_col))
+    ids = keyed.select(ROW_KEY, F.struct(F.col(id_col).isNull(), F.col(id_col), F.col(ROW_KEY).alias("key")).alias("first"))
+    alone = F.when(F.col("__group").isNull(), F.col(ROW_KEY)).alias("__alone")
+    chosen = ids.join(groups, ROW_KEY).groupBy("__group", alone).agg(F.min("first").alias("first")).select(F.col("first.key").alias(ROW_KEY))
+    return keyed.join(chosen, ROW_KEY, "left_semi").dropDuplicates([ROW_KEY]).select(*docs.columns)
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SIZE,
                       percent: int = PERCENT) -> DataFrame:
     """Add `n_shingles` and `component_id` to every row.
@@ -234,9 +255,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     is linked with nothing. Repeated rows are linked copies, null ids count only where a component has no other, and
     other columns pass through.
     """
-    join = NgramJoin(docs, text_col, size, percent, row_key(id_col, text_col))
-    groups = (join.rows.dropDuplicates([ROW_KEY]).join(join.components(), "node", "left")
-              .select(ROW_KEY, F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("label", "node")).alias("__group")))
+    groups = _groups(docs, id_col, text_col, size, percent)
     keyed = docs.withColumn(ROW_KEY, row_key(id_col, text_col))
     least = (keyed.select(ROW_KEY, F.col(id_col).alias("component_id")).join(groups, ROW_KEY)
              .groupBy("__group").agg(F.min("component_id").alias("component_id")).filter("__group is not null"))

@@ -14,7 +14,7 @@ from shoplens.llm.byte_shards import shard_by_bytes
 from shoplens.llm.decontamination import find_leaks
 from shoplens.llm.language_id import fit_language_model, held_out, predict_language
 from shoplens.llm.line_runs import remove_repeated_runs
-from shoplens.llm.ngram_join import similar_documents
+from shoplens.llm.ngram_join import first_of_similar, similar_documents
 from shoplens.llm.packing import first_fit, pack_documents
 from shoplens.llm.pseudonyms import check_digit, permute, pseudonymise, pseudonymise_text
 from shoplens.llm.quality_rules import score_quality
@@ -146,6 +146,16 @@ def test_similar_documents_equal_brute_force(docs, empty, rows):
     assert similar_documents(empty).count() == 0
 
 
+def test_one_row_of_each_similar_group_stays(spark, docs, empty):
+    rng = random.Random(4)
+    a, b, c, d = (made_up(rng, 60) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a + " end"), (None, b), (None, b), (None, b + " end"), (None, c), (5, d), (None, d), (5, made_up(rng, 60)),
+            (7, ""), (7, ""), (8, None)]
+    got = Counter((r.doc_id, (r.text or "")[:50]) for r in first_of_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == Counter([(1, a[:50]), (None, b[:50]), (None, c[:50]), (5, d[:50]), (5, rows[9][1][:50]), (7, ""), (8, "")])
+    assert first_of_similar(docs).columns == docs.columns and first_of_similar(empty).count() == 0
+
+
 def test_wide_sketches_never_exceed_the_true_difference(spark):
     from shoplens.llm.ngram_join import _differences, _wide_sketch
 
