@@ -425,27 +425,35 @@ def permutation_importance_encoded(spark: SparkSession, data_dir: str, repeats:
 
 
 def rating_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit mean, ridge, boosting and forest regressors; pick on validation RMSE; test the winner.
+    """Fit mean, ridge, boosting, forest and tuned networks; pick on validation RMSE; test the winner; log every run.
 
     Returns one run-log row per model with val RMSE and MAE; only the winner has test values.
     """
+    from ..operators import networks
+    from .network_jobs import log_runs, search_networks
+
     st = stages_for(spark, data_dir)
-    fitted = {
-        "mean_baseline": None,
-        "ridge": models.fit_ridge(st.tabular),
-        "hist_boosting": models.fit_gbt(st.tabular, seed=st.seed),
-        "random_forest": models.fit_forest(st.tabular, seed=st.seed),
+    scored = {
+        "mean_baseline": models.fit_mean_baseline(st.tabular.withColumnRenamed("label", "rating")),
+        "ridge": _scored(st, models.fit_ridge(st.tabular)),
+        "hist_boosting": _scored(st, models.fit_gbt(st.tabular, seed=st.seed)),
+        "random_forest": _scored(st, models.fit_forest(st.tabular, seed=st.seed)),
     }
-    rows = []
-    for name, model in fitted.items():
-        if model is None:
-            scored = models.fit_mean_baseline(st.tabular.withColumnRenamed("label", "rating"))
-        else:
-            scored = _scored(st, model)
-        m = {r["split"]: (r["rmse"], r["mae"]) for r in metrics.regression_metrics(scored).collect()}
-        rows.append((name, *m.get("val", (None, None)), *m.get("test", (None, None))))
+
+    def errors(of: DataFrame, split: str) -> tuple[float, float]:
+        row = metrics.regression_metrics(of.filter(F.col("split") == split)).first()
+        return row["rmse"], row["mae"]
+
+    others = [(name, *errors(of, "val")) for name, of in scored.items()]
+    fits = search_networks(st.network_rows, st.seed)
+    rows = others + [(f.net.run, f.best[1], f.best[2]) for f in fits]
     best = min(rows, key=lambda r: r[1])[0]
-    return spark.createDataFrame([("rating-tabular", n, vr, vm, *((tr, tm) if n == best else (None, None)), n == best) for n, vr, vm, tr, tm in rows],
+    for fit in fits:
+        if fit.net.run == best:
+            scored[best] = networks.score_network(st.network_rows, fit).withColumnRenamed("label", "rating")
+    test = errors(scored[best], "test")
+    log_runs(spark, fits, new_run_dir(spark, "rating_model_selection"), (best, *test), others)
+    return spark.createDataFrame([("rating-tabular", n, vr, vm, *(test if n == best else (None, None)), n == best) for n, vr, vm in rows],
                                  "experiment string, run string, val_rmse double, val_mae double, "
                                  "test_rmse double, test_mae double, selected boolean")
 

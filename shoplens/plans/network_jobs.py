@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import asdict, replace
 from datetime import datetime, timezone
 
@@ -25,8 +26,12 @@ RATES, DECAYS = (0.0003, 0.001, 0.003), (0.0, 0.0001)
 FORECAST_COLUMNS = ("price", "n_photos", "n_colors", "title_len")
 
 
-def log_runs(spark: SparkSession, fits: list[networks.Fitted], root: str, test: tuple[str, float, float] | None = None) -> None:
-    """Write one record per run and one per run and epoch, in the form of the run and epoch logs."""
+def log_runs(spark: SparkSession, fits: list[networks.Fitted], root: str, test: tuple[str, float, float] | None = None,
+             others: Sequence[tuple[str, float, float]] = ()) -> None:
+    """Write one record per run and one per run and epoch, in the form of the run and epoch logs.
+
+    others: name, validation RMSE and MAE of models that are no networks.
+    """
     now = datetime.now(timezone.utc)
     runs, epochs = [], []
     for fit in fits:
@@ -36,6 +41,8 @@ def log_runs(spark: SparkSession, fits: list[networks.Fitted], root: str, test:
         runs.append((run_id, "rating-tabular", fit.net.run, now, "FINISHED", {
             "val_rmse": last[1], "val_mae": last[2], "best_val_rmse": fit.best[1], "best_val_mae": fit.best[2]}, settings))
         epochs += [(run_id, e, float(e), now, {"val_rmse": rmse, "val_mae": mae}) for e, rmse, mae in fit.epochs]
+    runs += [(uuid.uuid4().hex, "rating-tabular", name, now, "FINISHED", {"val_rmse": rmse, "val_mae": mae}, {})
+             for name, rmse, mae in others]
     if test:
         runs.append((uuid.uuid4().hex, "rating-tabular", "final_test", now, "FINISHED",
                      {"test_rmse": test[1], "test_mae": test[2]}, {"arch": test[0]}))
@@ -54,17 +61,22 @@ def fit_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.score_network(st.network_rows, fit).select("nmId", "split", F.col("label").alias("rating"), "pred")
 
 
+def search_networks(rows: DataFrame, seed: int) -> list[networks.Fitted]:
+    """Fit four designs, then a grid of learning rates and weight decays around the one with the least validation RMSE."""
+    fits = networks.fit_networks(rows, DESIGNS, seed=seed)
+    first = min(fits, key=lambda f: f.best[1]).net
+    grid = [replace(first, run=f"{first.run}_lr{lr}_wd{decay}", lr=lr, weight_decay=decay)
+            for lr in RATES for decay in DECAYS if (lr, decay) != (first.lr, first.weight_decay)]
+    return fits + networks.fit_networks(rows, grid, seed=seed)
+
+
 def tune_rating_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare four designs on the validation rows, search a grid around the winner and test only the best run.
 
     The runs, their epochs and the chosen model with its settings are written as tables.
     """
     st = stages_for(spark, data_dir)
-    fits = networks.fit_networks(st.network_rows, DESIGNS, seed=st.seed)
-    first = min(fits, key=lambda f: f.best[1]).net
-    grid = [replace(first, run=f"{first.run}_lr{lr}_wd{decay}", lr=lr, weight_decay=decay)
-            for lr in RATES for decay in DECAYS if (lr, decay) != (first.lr, first.weight_decay)]
-    fits += networks.fit_networks(st.network_rows, grid, seed=st.seed)
+    fits = search_networks(st.network_rows, st.seed)
     chosen = min(fits, key=lambda f: f.best[1])
     scored = networks.score_network(st.network_rows.filter("split = 'test'"), chosen)
     test = metrics.regression_metrics(scored, y="label").first()

@@ -31,3 +31,20 @@ def test_a_network_learns_a_curve_and_keeps_its_best_epoch(spark):
     assert fit.best[1] == min(e[1] for e in fit.epochs) < 0.15
     val = score_network(df.filter("split = 'val'"), fit).toPandas()
     assert np.sqrt(np.mean((val["pred"] - val["label"]) ** 2)) == pytest.approx(fit.best[1])
+
+
+def test_rating_selection_compares_and_logs_tuned_networks(spark, data_root, tmp_path):
+    from shoplens.plans import jobs
+
+    before = spark.conf.get("shoplens.output.dir")
+    spark.conf.set("shoplens.output.dir", str(tmp_path))
+    try:
+        rows = jobs.rating_model_selection(spark, f"{data_root}/sf0.001").collect()
+        log, = tmp_path.rglob("run_log")
+        logged = {r.run for r in spark.read.parquet(str(log)).collect()}
+    finally:
+        spark.conf.set("shoplens.output.dir", before)
+    assert {"mean_baseline", "ridge", "hist_boosting", "random_forest", "mlp_small"} < {r.run for r in rows}
+    assert logged == {r.run for r in rows} | {"final_test"}
+    best, = [r for r in rows if r.selected]
+    assert best.val_rmse == min(r.val_rmse for r in rows) and [r for r in rows if r.test_rmse is not None] == [best]
