@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .common import written
 
-KEY_BITS = 63
+KEY_BITS = 62  # an edge may lie just behind the last key and must still fit a long
 ID_BITS = 24
 PROBE_BITS = 13
 #: Largest distance of an edge from its ideal place, as a share of a shard's bytes.
@@ -23,7 +23,7 @@ TOLERANCE = 0.005
 
 
 def order_key(group: Column, row_id: Column) -> Column:
-    """63-bit key: 39 bits of the group's hash, then 24 bits of the row's."""
+    """62-bit key: 38 bits of the group's hash, then 24 bits of the row's."""
     high = F.shiftrightunsigned(F.xxhash64(group), 64 - (KEY_BITS - ID_BITS))
     return F.shiftleft(high, ID_BITS) + F.shiftrightunsigned(F.xxhash64(row_id), 64 - ID_BITS)
 

@@ -7,9 +7,9 @@ room, which a tournament tree over the sequences' free room finds in logarithmic
 
 from __future__ import annotations
 
-import base64
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -19,19 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .byte_bpe import SPLIT, plain_ids, read_ranks
 from .common import ROW_KEY, row_key, written
 
 SEQUENCE = 2048
 END_OF_TEXT = 1
 GROUP_PIECES = 5_000
-#: How the byte-level vocabulary splits text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Tokens of a rank file: on each line a token in base64 and its id."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
 def read_added_tokens(path: str) -> dict[str, int]:
@@ -58,10 +51,15 @@ def tokenize(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", t
 
         known, whole = shared.value
         coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=known, special_tokens=whole)
+        cut = re.compile("|".join(map(re.escape, sorted(whole, key=len, reverse=True)))) if whole else None
 
         def encode(text: str) -> list[int]:
-            """Ids of a text; the slower search for added tokens runs only where there is one."""
-            return coder.encode(text, allowed_special="all") if any(t in text for t in whole) else coder.encode_ordinary(text)
+            """Ids of a text, with one id for each added token."""
+            ids, done = [], 0
+            for token in cut.finditer(text) if cut else ():
+                ids += [*plain_ids(coder, text[done : token.start()]), whole[token.group()]]
+                done = token.end()
+            return ids + plain_ids(coder, text[done:])
 
         for batch in batches:
             for row in range(0, len(batch), 500):

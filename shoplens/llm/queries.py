@@ -15,7 +15,10 @@ from .packing import pack_documents
 from .pseudonyms import pseudonymise
 from .quality_rules import score_quality
 from .repeated_spans import remove_repeated_spans
+from .source_mix import plan_mix
+from .token_alignment import align_tokenizers
 from .token_counts import count_tokens
+from .whitening import whiten_embeddings
 
 SHARDS = 40
 #: Setting that holds the secret key of the pseudonyms; without it they are linked but not secret.
@@ -82,3 +85,21 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component of similar documents that each document belongs to."""
     return similar_documents(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document."""
+    docs = read_table(spark, data_dir, "documents")
+    return align_tokenizers(docs.select("doc_id", "text"), with_groups=False)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources at their target weights takes."""
+    planned = plan_mix(read_table(spark, data_dir, "documents"), carry=["doc_id"])
+    return planned.select("doc_id", "mix.size", "mix.source_size", "mix.target",
+                          (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
+
+
+def whitened(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings on their 16 leading components, each scaled to variance one."""
+    return whiten_embeddings(read_table(spark, data_dir, "embeddings"))
