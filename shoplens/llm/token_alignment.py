@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +23,8 @@ from .common import written
 #: Linked pairs whose counts are broadcast at once: 128 MB. More are looked up in several passes over the stored ids.
 PAIRS_AT_ONCE = 8_000_000
 #: Tokens aligned at once, unless a single text has more.
-TOKENS_AT_ONCE = 500_000
-TOKENS = "id {kind}, a array<int>, b array<int>, n_best long, count_sum long"
+TOKENS_AT_ONCE = 200_000
+TOKENS = "id {kind}, a binary, b binary, n_best long, count_sum long"
 
 
 @dataclass(frozen=True)
@@ -35,6 +34,10 @@ class Sides:
     ranks: dict[bytes, int]
     pieces: bytes
 
+    def kinds(self) -> tuple[str, str]:
+        """Number types that ids are stored as, in as few bytes as the vocabularies allow."""
+        return tuple("<u2" if size <= 2**16 else "<u4" for size in (max(self.ranks.values()) + 1, self.model().get_piece_size()))
+
     def piece_bytes(self) -> list[bytes]:
         """Bytes of each piece: white-space marks as spaces, byte pieces as their byte."""
         model = self.model()
@@ -64,6 +67,7 @@ def encode_both(docs: DataFrame, sides: Broadcast, id_col: str, text_col: str) -
 
         coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=sides.value.ranks, special_tokens={})
         model, pieces = sides.value.model(), sides.value.piece_bytes()
+        a_kind, b_kind = sides.value.kinds()
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
@@ -71,11 +75,11 @@ def encode_both(docs: DataFrame, sides: Broadcast, id_col: str, text_col: str) -
                 for text in part.column(1).to_pylist():
                     own = model.encode(text) if text else []
                     same = bool(text) and b"".join(map(pieces.__getitem__, own)) == b" " + text.encode()
-                    a.append(np.array(plain_ids(coder, " " + text) if same else [], np.int32))
-                    b.append(np.array(own if same else [], np.int32))
+                    a.append(np.array(plain_ids(coder, " " + text) if same else [], a_kind).tobytes())
+                    b.append(np.array(own if same else [], b_kind).tobytes())
                 zeros = np.zeros(len(part), np.int64)
-                yield pa.record_batch([part.column(0), pa.array(a, pa.list_(pa.int32())), pa.array(b, pa.list_(pa.int32())),
-                                       zeros, zeros], ["id", "a", "b", "n_best", "count_sum"])
+                yield pa.record_batch([part.column(0), pa.array(a, pa.binary()), pa.array(b, pa.binary()), zeros, zeros],
+                                      ["id", "a", "b", "n_best", "count_sum"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string")).mapInArrow(run, TOKENS.format(kind=kind))
@@ -163,21 +167,29 @@ class Slice:
     pairs: np.ndarray  # each link's ids as one number
 
 
+def stored_ids(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all rows in a row, and the places at which rows begin, with the end."""
+    edges = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[edges[0] : edges[-1]]
+    return data.view(kind), (edges - edges[0]) // np.dtype(kind).itemsize
+
+
 def aligned_slices(batches: Iterator[pa.RecordBatch], sides: Broadcast) -> Iterator[Slice]:
     """Cut encoded rows into slices of bounded size and align them."""
     ranks, pieces = sides.value.ranks, sides.value.piece_bytes()
     a_size = np.zeros(max(ranks.values()) + 1, np.int64)
     a_size[list(ranks.values())] = [len(token) for token in ranks]
     b_size = np.array([len(piece) for piece in pieces], np.int64)
+    kinds = sides.value.kinds()
     for batch in batches:
-        ends = np.cumsum(pc.list_value_length(batch.column("a")).to_numpy())
-        cuts = np.searchsorted(ends, np.arange(TOKENS_AT_ONCE, ends[-1] if len(ends) else 0, TOKENS_AT_ONCE)) + 1
+        if not len(batch):
+            continue
+        ends = stored_ids(batch.column("a"), kinds[0])[1][1:]
+        cuts = np.searchsorted(ends, np.arange(TOKENS_AT_ONCE, ends[-1], TOKENS_AT_ONCE)) + 1
         edges = sorted({0, *cuts.tolist(), len(batch)})
         for at, to in zip(edges, edges[1:]):
             rows = batch.slice(at, to - at)
-            flat = [rows.column(side).flatten().to_numpy() for side in "ab"]
-            firsts = [np.concatenate([[0], np.cumsum(pc.list_value_length(rows.column(side)).to_numpy(), dtype=np.int64)])
-                      for side in "ab"]
+            flat, firsts = zip(*(stored_ids(rows.column(side), kind) for side, kind in zip("ab", kinds)))
             aligned = align(a_size[flat[0]], b_size[flat[1]], *firsts)
             text = np.repeat(np.arange(len(rows)), np.diff(firsts[0]))[aligned.link_a]
             pairs = flat[0][aligned.link_a].astype(np.int64) * len(b_size) + flat[1][aligned.link_b]
