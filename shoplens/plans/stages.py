@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import crawl, features, reviews, sampling
+from ..operators import crawl, features, reviews, sampling, sequence_models, subwords
 from ..sources.tables import read_table
 from .storage import stored
 
@@ -96,6 +96,15 @@ class Stages:
     def clean_reviews(self) -> DataFrame:
         return stored(reviews.clean_reviews(self.reviews, self.lexicon, self.forms), "clean_reviews")
 
+    @cached_property
+    def text_marks(self) -> DataFrame:
+        """The mark that the supplied network reads from each clean review."""
+        coded = subwords.subword_encode(self.clean_reviews.select("file", "line_no", "nmId", "mark", "text_norm"),
+                                        self.table("subword_vocab"))
+        model = sequence_models.ConvolutionClassifier(sequence_models.read_tensors(self.table("sequence_model")))
+        scored = sequence_models.score_sequences(coded, model)
+        return stored(scored.select("file", "line_no", "nmId", "mark", "text_mark"), "text_marks")
+
     @cached_property
     def split_catalog(self) -> DataFrame:
         return stored(sampling.split_random(self.clean_catalog, ["nmId"], self.seed), "split_catalog")

@@ -7,7 +7,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import metrics, profile, text_features, text_models
+from ..operators import metrics, profile, sequence_models, subwords, text_features, text_models
 from .stages import stages_for
 
 _CLASSIFIER: dict = {}
@@ -36,6 +36,22 @@ def encode_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_features.encode_sequences(st.split_reviews, vocab)
 
 
+def subword_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean review as 96 subword ids with their attention mask, and its length before cutting."""
+    st = stages_for(spark, data_dir)
+    return subwords.subword_encode(st.clean_reviews.select("file", "line_no", "text_norm"), st.table("subword_vocab")).drop("text_norm")
+
+
+def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mark that the supplied network reads from each clean review's words, beside the one given."""
+    return stages_for(spark, data_dir).text_marks.select("file", "line_no", "mark", "text_mark")
+
+
+def hidden_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, how far reviews' words fall short of the marks given."""
+    return sequence_models.hidden_complaints(stages_for(spark, data_dir).text_marks)
+
+
 def count_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document-term counts of negative reviews per category for topic models."""
     st = stages_for(spark, data_dir)
