@@ -10,12 +10,14 @@ non-array body marks the page unreadable and is never fatal.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.once import with_once
 from ..functions.products import product_columns, product_price
+from ..operators.joins import join_small
+from .paths import path_below
 
 SIZE_PRICE = T.StructType(
     [T.StructField(k, T.LongType()) for k in ("total", "product", "basic")]
@@ -78,38 +80,31 @@ def read_product_pages(spark: SparkSession, path: str) -> DataFrame:
     return parse_pages(spark.read.parquet(path))
 
 
-def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
-    """Scan landed ``<category>/<query_tag>/page_NNN.json`` files under ``root``.
+def read_landed_files(spark: SparkSession, root: str, query_order: DataFrame) -> DataFrame:
+    """Scan landed ``<category>/<query_tag>/page_NNN.json`` files under ``root``, bodies as they are.
 
-    Category, query tag and page number come from the file path; the query
-    order is the order of each query's first fetch within its category,
-    taken from the file modification time.
+    Category, query tag and page number come from the file path.
+    ``query_order`` (category, query_tag, query_ord) says when the crawler
+    took up each query; pages of other queries are left out.  Empty files
+    are not scanned, which is the same as an unreadable page.
     """
+    name = path_below(spark, root, F.col("_metadata.file_path"))
     raw = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
+        spark.read.option("recursiveFileLookup", True)
         .option("pathGlobFilter", "page_*.json")
-        .text(root)
-        .select(
-            F.col("value").alias("body"),
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("fetched_at"),
-        )
+        .text(root, wholetext=True)
+        .select(F.col("value").alias("body"), name.alias("path"), F.col("_metadata.file_modification_time").alias("fetched_at"))
     )
-    parts = F.split(F.col("file_path"), "/")
-    n = F.size(parts)
-    df = raw.select(
-        F.concat_ws("/", F.element_at(parts, n - 2), F.element_at(parts, n - 1), F.element_at(parts, n)).alias("path"),
-        F.element_at(parts, n - 2).alias("category"),
-        F.element_at(parts, n - 1).alias("query_tag"),
-        F.regexp_extract(F.element_at(parts, n), "page_(\\d+)", 1).cast("int").alias("page"),
+    parts = F.split("path", "/")
+    pages = raw.select(
+        "path",
+        parts[0].alias("category"),
+        parts[1].alias("query_tag"),
+        F.regexp_extract("path", "page_([0-9]+)[.]json$", 1).cast("int").alias("page"),
         "fetched_at",
         "body",
     )
-    first_fetch = df.groupBy("category", "query_tag").agg(F.min("fetched_at").alias("_first"))
-    order = Window.partitionBy("category").orderBy("_first", "query_tag")
-    ords = first_fetch.withColumn("query_ord", F.row_number().over(order)).drop("_first")
-    return parse_pages(df.join(ords, ["category", "query_tag"]))
+    return join_small(pages, query_order.select("category", "query_tag", "query_ord").distinct(), ["category", "query_tag"])
 
 
 def product_entries(pages: DataFrame) -> DataFrame:
