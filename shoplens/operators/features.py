@@ -66,13 +66,15 @@ def one_hot(df: DataFrame, col: str = "category", split: str = "split", out: str
 
 
 def target_encode(df: DataFrame, col: str = "brand", y: str = "rating", k: int = 5, seed: int = DEFAULT_SEED,
-                  split: str = "split", key: Sequence[str] = ("nmId",), out: str = "brand_enc") -> DataFrame:
+                  split: str = "split", key: Sequence[str] = ("nmId",), out: str = "brand_enc",
+                  out_of_fold: bool = True) -> DataFrame:
     """Shrunken mean target per value: out-of-fold for train rows, all train rows otherwise.
 
     enc = l m_b + (1 - l) m with l = n_b v / (n_b v + v_b) (population
     variances, over the fitting rows); the global mean m when l is
     undefined or the value is absent from the fitting rows.  Train rows are
-    dealt into k near-equal seeded folds.  Sums are taken of y minus the
+    dealt into k near-equal seeded folds; without ``out_of_fold`` they are
+    encoded like the others, from all train rows.  Sums are taken of y minus the
     train mean, which keeps the variances accurate.
     """
     train = fold_ids(_train(df, split), k, key, seed, out="fold")
@@ -101,7 +103,7 @@ def target_encode(df: DataFrame, col: str = "brand", y: str = "rating", k: int =
         fold_n = F.when(hit, fold_lit(i, 0)).otherwise(fold_n)
         fold_s = F.when(hit, fold_lit(i, 1)).otherwise(fold_s)
         fold_q = F.when(hit, fold_lit(i, 2)).otherwise(fold_q)
-    is_train = F.col("fold").isNotNull()
+    is_train = F.col("fold").isNotNull() & F.lit(out_of_fold)
     n_fit = F.lit(float(N)) - F.when(is_train, fold_n).otherwise(0.0)
     s_fit = F.lit(float(S)) - F.when(is_train, fold_s).otherwise(0.0)
     q_fit = F.lit(float(Q)) - F.when(is_train, fold_q).otherwise(0.0)
@@ -129,14 +131,14 @@ def index_category(df: DataFrame, col: str = "brand", split: str = "split", out:
 
 
 def tabular_features(df: DataFrame, seed: int = DEFAULT_SEED, split: str = "split",
-                     keep: Sequence[str] = ()) -> DataFrame:
+                     keep: Sequence[str] = (), out_of_fold: bool = True) -> DataFrame:
     """Feature arrays per product: five z-scores, the category one-hot, then the brand encoding.
 
     ``features_no_brand`` drops the last element; ``label`` is the rating.
     """
     z = standardize(df, split=split)
     z = one_hot(z, split=split)
-    z = target_encode(z, seed=seed, split=split)
+    z = target_encode(z, seed=seed, split=split, out_of_fold=out_of_fold)
     zs = F.array(*[F.col(f"z_{c}") for c in NUMERIC_COLUMNS])
     return z.select(
         "nmId", split, *keep,

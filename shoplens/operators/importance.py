@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.hashing import seeded_hash
+from .boosting import BoostedStumps
+from .features import NUMERIC_COLUMNS, tabular_features
 from .ranking import hash_rank
 
 
@@ -39,3 +41,23 @@ def summarise(values: DataFrame, original: float, higher_is_better: bool, name:
     delta = (F.lit(original) - F.col("value")) if higher_is_better else (F.col("value") - F.lit(original))
     return values.groupBy("_col").agg(F.avg(delta).alias("importance"), F.stddev_pop("value").alias("sd")).select(
         F.col("_col").alias(name), "importance", "sd")
+
+
+def attribute_parts(split_cat: DataFrame, model: BoostedStumps, seed: int) -> DataFrame:
+    """Each product's predicted rating as the mean prediction of train rows plus one part per attribute.
+
+    The model adds one function per feature, so an attribute's Shapley value against the train rows is its function's
+    value less the mean of that over them, whatever the order in which attributes are set. A category's levels are one
+    attribute. Brands of all rows are encoded from all train rows, so that equal products get equal parts.
+    """
+    rows = tabular_features(split_cat, seed, out_of_fold=False)
+    width = len(model.steps)
+    places = {c: [i] for i, c in enumerate(NUMERIC_COLUMNS)}
+    places |= {"category": range(len(NUMERIC_COLUMNS), width - 1), "brand": [width - 1]}
+    parts = {c: sum((model.part(i) for i in own), F.lit(0.0)) for c, own in places.items()}
+    values = rows.select("nmId", "split", *[v.alias(f"_{c}") for c, v in parts.items()])
+    means = values.filter("split = 'train'").agg(*[F.avg(f"_{c}").alias(c) for c in parts]).first().asDict()
+    names = ["price", "n_photos", "brand", "category", "n_reviews", "n_colors", "title_len"]
+    base = model.mean + sum(m or 0.0 for m in means.values())
+    return values.select("nmId", (F.lit(model.mean) + sum((F.col(f"_{c}") for c in parts), F.lit(0.0))).alias("pred_rating"),
+                         F.lit(base).alias("base_rating"), *[(F.col(f"_{c}") - F.lit(means[c])).alias(f"by_{c}") for c in names])

@@ -10,10 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .boosting import BoostedStumps, fit_stumps
 from .sampling import DEFAULT_SEED
 
 
@@ -82,28 +83,25 @@ def fit_ridge(df: DataFrame, x: str = "features", y: str = "label", alpha: float
 
 
 def fit_gbt(df: DataFrame, x: str = "features", y: str = "label", split: str = "split", seed: int = DEFAULT_SEED,
-            rounds: int = 100, max_depth: int = 1):
-    """Boosted regression stumps on squared error: rate 0.1, 50 rows per leaf. All rows take part in each round, so the fit does not depend on how they are partitioned.
+            rounds: int = 100) -> BoostedStumps:
+    """Boosted regression stumps on squared error: rate 0.1, 20 rows per leaf.
 
     Ratings hold little signal, so deeper trees fit noise and do worse than the mean on new products.
     """
-    train = _train(df, split).select(array_to_vector(x).alias("fv"), F.col(y).alias("y"))
-    est = GBTRegressor(featuresCol="fv", labelCol="y", maxIter=rounds, stepSize=0.1, maxDepth=max_depth,
-                       minInstancesPerNode=50, subsamplingRate=1.0, maxBins=64, seed=seed)
-    return est.fit(train)
+    return fit_stumps(_train(df, split), x, y, rounds, seed=seed)
 
 
 def fit_forest(df: DataFrame, x: str = "features", y: str = "label", split: str = "split", seed: int = DEFAULT_SEED,
                trees: int = 300, max_depth: int = 6):
-    """Random forest: bootstrap samples, every feature considered at each split, 50 rows per leaf."""
+    """Random forest: bootstrap samples, every feature considered at each split, 20 rows per leaf."""
     train = _train(df, split).select(array_to_vector(x).alias("fv"), F.col(y).alias("y"))
     est = RandomForestRegressor(featuresCol="fv", labelCol="y", numTrees=trees, featureSubsetStrategy="all",
-                                bootstrap=True, maxDepth=max_depth, minInstancesPerNode=50, seed=seed, subsamplingRate=1.0)
+                                bootstrap=True, maxDepth=max_depth, minInstancesPerNode=20, seed=seed, subsamplingRate=1.0)
     return est.fit(train)
 
 
 def score(df: DataFrame, model, x: str = "features", out: str = "pred") -> DataFrame:
-    """Apply a fitted regressor (ridge coefficients or an MLlib tree model) to every row."""
+    """Apply a fitted regressor (ridge coefficients, boosted stumps or an MLlib tree model) to every row."""
     if isinstance(model, RidgeModel):
         return df.withColumn(out, model.predict(x))
     if hasattr(model, "predict_column"):

@@ -424,6 +424,24 @@ def permutation_importance_encoded(spark: SparkSession, data_dir: str, repeats:
     return out.select(F.substring("_name", 2, 10).cast("int").alias("index"), "importance", "sd").orderBy("index")
 
 
+def explain_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each attribute lifts or lowers every product's predicted rating.
+
+    The errors on test rows of the model and of the train mean are written beside the explanations.
+    """
+    from ..operators.importance import attribute_parts
+
+    st = stages_for(spark, data_dir)
+    explained = attribute_parts(st.split_catalog, models.fit_gbt(st.tabular, seed=st.seed), st.seed)
+    root = new_run_dir(spark, "explain_ratings")
+    written = spark.read.parquet(sinks.write_table(explained, f"{root}/explanations"))
+    rated = written.join(st.split_catalog.select("nmId", "split", "rating"), "nmId").withColumn("run", F.lit("hist_boosting"))
+    both = rated.select("run", "split", "rating", F.col("pred_rating").alias("pred")).unionByName(
+        models.fit_mean_baseline(st.split_catalog).drop("nmId").withColumn("run", F.lit("mean_baseline")))
+    sinks.write_table(metrics.regression_metrics(both.filter("split = 'test'"), by="run"), f"{root}/test_errors")
+    return written
+
+
 def rating_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit mean, ridge, boosting, forest and tuned networks; pick on validation RMSE; test the winner; log every run.
 
@@ -472,16 +490,16 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescore_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the boosted model, the mean and their features; reload all, recompute the validation RMSE of both
     and show it beside the value that the run log has for the run of that name."""
-    from pyspark.ml.regression import GBTRegressionModel
+    from ..operators.boosting import BoostedStumps
 
     st = stages_for(spark, data_dir)
     root = new_run_dir(spark, "rescore")
-    models.fit_gbt(st.tabular, seed=st.seed).save(f"{root}/hist_boosting")
+    models.fit_gbt(st.tabular, seed=st.seed).save(spark, f"{root}/hist_boosting")
     sinks.write_table(st.tabular.filter("split = 'train'").agg(F.avg("label").alias("pred")), f"{root}/mean_baseline")
     sinks.write_splits(st.tabular, f"{root}/features")
     val = sinks.read_splits(spark, f"{root}/features").filter("split = 'val'")
     columns = [F.col("label").alias("rating"), "pred"]
-    boosted = models.score(val, GBTRegressionModel.load(f"{root}/hist_boosting")).select(
+    boosted = models.score(val, BoostedStumps.load(spark, f"{root}/hist_boosting")).select(
         F.lit("hist_boosting").alias("run"), *columns)
     mean = val.join(F.broadcast(spark.read.parquet(f"{root}/mean_baseline"))).select(
         F.lit("mean_baseline").alias("run"), *columns)

@@ -12,12 +12,12 @@ def risk_report(split_cat: DataFrame, tabular: DataFrame, clean_rev: DataFrame,
                 model=None) -> DataFrame:
     """Score every clean product, keep reviewed ones, list the k lowest predictions.
 
-    The regressor (default: a random forest on the train-fitted features, which
-    cannot predict outside the ratings it saw) is fitted on train rows only.  Candidates are a semi-join to the clean reviews; the
-    top-k is a distributed take-ordered; the main complaint is one grouped
+    The regressor (default: boosted stumps on the train-fitted features, drawn
+    towards the mean as far as held-out train rows advise) is fitted on train
+    rows only.  Candidates are a semi-join to the clean reviews; the top-k is a distributed take-ordered; the main complaint is one grouped
     aggregate over the reviews, joined to the k rows only.
     """
-    model = model or models.fit_forest(tabular)
+    model = model or models.fit_gbt(tabular)
     scored = models.score(tabular, model).select("nmId", "pred")
     cands = scored.join(clean_rev.select("nmId").distinct(), "nmId", "left_semi")
     top = cands.orderBy("pred", "nmId").limit(k).withColumn("pred_rating", F.round("pred", 3))
