@@ -5,9 +5,10 @@ of both sets, which gives candidates. The order is cut into fragments; each pair
 fragment, and the sum decides.
 
 Documents with equal sets are one node of the join. Large groups of near copies would still have a quadratic number of
-links, so candidates come in two rounds. First every node meets only the least node among those with the same n-gram.
-What these links join needs no further link within, and the second round compares only nodes of different components.
-No link between components is lost, so the components are those of all links.
+links, so candidates come in rounds. First every node meets only the least node among those with the same n-gram. What
+these links join needs no further link within, so the next rounds let each node meet a few other hubs of each n-gram, and
+only those that lie in another component. When this joins nothing more, or after HUB_ROUNDS, the last round compares the nodes that
+are still in different components. No link between components is lost, so the components are those of all links.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ ORDER_BUCKETS = 1 << 16
 FRAGMENTS = 2
 #: Longs of the parity sketch that rules out candidates with too many differences.
 SKETCH = 8
+#: Rounds with new hubs before the last one; each is linear in the number of n-grams.
+HUB_ROUNDS = 3
+#: Hubs of each n-gram in such a round.
+HUBS = 8
 #: So many n-grams before each one tell whether a pair has met already.
 LOOK_BACK = 4
 
@@ -196,6 +201,12 @@ class NgramJoin:
                 .groupBy("a", "b", "total").agg(F.sum(overlap).alias("common"))
                 .filter((100 + self.percent) * F.col("common") >= self.percent * F.col("total")).select("a", "b"))
 
+    def near_pairs(self, pairs: DataFrame, of: DataFrame) -> DataFrame:
+        """The pairs (a, b) whose sizes and sketches, given by `of`, allow a link, with the sum of their sizes."""
+        return (pairs.join(of.select(F.col("node").alias("a"), F.col("info").alias("x")), "a")
+                .join(of.select(F.col("node").alias("b"), F.col("info").alias("y")), "b")
+                .filter(self.candidates_near(F.col("x"), F.col("y"))).select("a", "b", (F.col("x.n") + F.col("y.n")).alias("total")))
+
     def components(self) -> DataFrame:
         """(node, label) of all nodes that have a link."""
         grams = self.texts.select("text").mapInArrow(_prefixes(self.size, self.percent, self.order), "gram long, node long")
@@ -204,12 +215,23 @@ class NgramJoin:
         hits = written(grams.join(met, "gram").distinct(), "ngram-hits")
         info = F.struct("n", *(f"s{i}" for i in range(SKETCH)))
         of = self.nodes.select("node", info.alias("info"))
-        first = (hits.filter("node > hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-                 .join(of.select(F.col("node").alias("a"), F.col("info").alias("x")), "a")
-                 .join(of.select(F.col("node").alias("b"), F.col("info").alias("y")), "b")
-                 .filter(self.candidates_near(F.col("x"), F.col("y"))).select("a", "b", (F.col("x.n") + F.col("y.n")).alias("total")))
+        first = self.near_pairs(hits.filter("node > hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), of)
         found = self.links(first).checkpoint()
         labels = connected_components(found)
+        shared = hits.filter("rows > 2").select("gram", "node", "hub")
+        for turn in range(HUB_ROUNDS):
+            placed = shared.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+            open_ = placed.groupBy("gram").agg(F.min("label").alias("least"), F.max("label").alias("last")).filter("least < last")
+            placed = placed.join(open_.select("gram"), "gram", "left_semi").checkpoint()
+            order = F.xxhash64("node", F.lit(turn))
+            hubs = placed.groupBy("gram", F.pmod(order, F.lit(HUBS))).agg(F.min_by(F.struct("node", "label"), order).alias("new"))
+            pairs = placed.join(hubs.select("gram", "new"), "gram").filter(F.col("label") != F.col("new.label")).select(
+                F.least("node", "new.node").alias("a"), F.greatest("node", "new.node").alias("b")).distinct()
+            joined = self.links(self.near_pairs(pairs, of)).checkpoint()
+            if joined.isEmpty():
+                break
+            found = found.union(joined).checkpoint()
+            labels = connected_components(found)
         # the first round has met all pairs of two rows, and all pairs with the least node; the others meet at the first
         # n-gram they share, and again only after a longer stretch without a shared one
         side = (hits.filter("rows > 2").select("gram", "node", "hub").join(of, "node").join(labels, "node", "left")
