@@ -27,8 +27,10 @@ def plain_ids(coder: tiktoken.Encoding, text: str) -> list[int]:
     A very long run of white space is merged on its own. As the split pattern does, its last character is left to the
     word behind it.
     """
+    if len(text) < 10_000:
+        return coder.encode_ordinary(text)
     ids, done = [], 0
-    for run in LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+    for run in LONG_SPACE.finditer(text):
         end = run.end() - (run.end() < len(text))
         ids += coder.encode_ordinary(text[done : run.start()])
         ids += coder._encode_single_piece(text[run.start() : end])

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -75,8 +76,8 @@ def encode_both(docs: DataFrame, sides: Broadcast, id_col: str, text_col: str) -
                 for text in part.column(1).to_pylist():
                     own = model.encode(text) if text else []
                     same = bool(text) and b"".join(map(pieces.__getitem__, own)) == b" " + text.encode()
-                    a.append(np.array(plain_ids(coder, " " + text) if same else [], a_kind).tobytes())
-                    b.append(np.array(own if same else [], b_kind).tobytes())
+                    a.append(np.array(plain_ids(coder, " " + text), a_kind).tobytes() if same else b"")
+                    b.append(np.array(own, b_kind).tobytes() if same else b"")
                 zeros = np.zeros(len(part), np.int64)
                 yield pa.record_batch([part.column(0), pa.array(a, pa.binary()), pa.array(b, pa.binary()), zeros, zeros],
                                       ["id", "a", "b", "n_best", "count_sum"])
@@ -201,13 +202,10 @@ def count_pairs(tokens: DataFrame, sides: Broadcast) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in aligned_slices(batches, sides):
-            order = np.lexsort((part.link_text, part.pairs))
-            pairs, text = part.pairs[order], part.link_text[order]
-            new_pair = np.diff(pairs, prepend=-1) != 0
-            in_text = new_pair | (np.diff(text, prepend=-1) != 0)
-            starts = np.flatnonzero(new_pair)
-            counts = np.add.reduceat(in_text, starts, dtype=np.int64) if len(starts) else np.zeros(0, np.int64)
-            yield pa.record_batch([pairs[starts], counts], ["pair", "n"])
+            rows = max(len(part.rows), 1)
+            once = pd.unique(part.pairs * rows + part.link_text)
+            place, pairs = pd.factorize(once // rows)
+            yield pa.record_batch([pairs, np.bincount(place, minlength=len(pairs))], ["pair", "n"])
 
     return tokens.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
@@ -229,7 +227,7 @@ class PairCounts:
 
     def sums(self, own: Slice) -> tuple[np.ndarray, np.ndarray]:
         """`n_best` and `count_sum` of each row, with what its links in this part add."""
-        pairs, back = np.unique(own.pairs, return_inverse=True)
+        back, pairs = pd.factorize(own.pairs)
         n = np.ones(len(pairs), np.int64)
         if len(self.pairs):
             at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
@@ -251,28 +249,25 @@ def add_counts(tokens: DataFrame, sides: Broadcast, counts: Broadcast) -> DataFr
     return tokens.mapInArrow(run, tokens.schema)
 
 
-def _digits(ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Decimal digits of each id and the character behind it, as bytes in rows padded with zeros."""
-    width = len(str(int(ids.max(initial=0))))
-    powers = 10 ** np.arange(width - 1, -1, -1)
-    digits = ids[:, None] // powers % 10 + ord("0")
-    digits[(ids[:, None] < powers) & (powers > 1)] = 0
-    return np.column_stack([digits, ends]).astype(np.uint8)
+def digit_table(size: int) -> np.ndarray:
+    """Decimal digits of all ids below `size`, as bytes in rows padded with zeros in front."""
+    ids = np.arange(size)[:, None]
+    powers = 10 ** np.arange(len(str(max(size - 1, 0))) - 1, -1, -1)
+    return np.where((ids < powers) & (powers > 1), 0, ids // powers % 10 + ord("0")).astype(np.uint8)
 
 
-def group_texts(part: Slice) -> list[bytes]:
+def group_texts(part: Slice, digits: np.ndarray) -> list[bytes]:
     """The groups of each row: ids of both sides parted by a bar, groups by a semicolon; b'' without tokens."""
     a_group, b_group = (np.cumsum(c) - c for c in (part.aligned.a_common, part.aligned.b_common))
     groups = int(part.aligned.a_common.sum())
     a_before = np.concatenate([[0], np.cumsum(np.bincount(a_group, minlength=groups))])
     b_before = np.concatenate([[0], np.cumsum(np.bincount(b_group, minlength=groups))])
-    width = 1 + max(len(str(int(ids.max(initial=0)))) for ids in (part.a, part.b))
-    table = np.zeros((len(part.a) + len(part.b), width), np.uint8)
+    table = np.zeros((len(part.a) + len(part.b), digits.shape[1] + 1), np.uint8)
     for ids, common, end, place in (
             (part.a, part.aligned.a_common, "|", np.arange(len(part.a)) + b_before[a_group]),
             (part.b, part.aligned.b_common, ";", np.arange(len(part.b)) + a_before[b_group + 1])):
-        written_ = _digits(ids.astype(np.int64), np.where(common, ord(end), ord(",")))
-        table[place, width - written_.shape[1] :] = written_
+        table[place, :-1] = digits[ids]
+        table[place, -1] = np.where(common, ord(end), ord(","))
     lengths = np.concatenate([[0], np.cumsum(np.count_nonzero(table, axis=1))])
     text = table[table != 0].tobytes()
     at = lengths[part.a_first + part.b_first]
@@ -308,8 +303,9 @@ def align_tokenizers(docs: DataFrame, sides: Sides | None = None, id_col: str =
             tokens = written(add_counts(tokens, shared, counts), "aligned-tokens")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digits = digit_table(max(len(best), b_size))
         for own in aligned_slices(batches, shared):
-            texts = group_texts(own)
+            texts = group_texts(own, digits)
             ends = np.concatenate([[0], np.cumsum(own.aligned.a_common)])[own.a_first]
             columns = [own.rows.column("id"), np.diff(own.a_first), np.diff(own.b_first), np.diff(ends),
                        np.bincount(own.link_text, minlength=len(own.rows)), *counts.value.sums(own),
