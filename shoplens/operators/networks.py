@@ -38,6 +38,11 @@ def _activate(z: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray]:
     """Values and slopes; GELU by its tanh form."""
     if kind == "relu":
         return np.maximum(z, 0), (z > 0).astype(float)
+    if kind == "selu":
+        below = 1.7580993408473766 * np.exp(np.minimum(z, 0))
+        return np.where(z > 0, 1.0507009873554805 * z, below - 1.7580993408473766), np.where(z > 0, 1.0507009873554805, below)
+    if kind != "gelu":
+        raise ValueError(f"unknown activation {kind}")
     t = np.tanh(0.7978845608 * (z + 0.044715 * z**3))
     return 0.5 * z * (1 + t), 0.5 * (1 + t) + 0.5 * z * (1 - t**2) * 0.7978845608 * (1 + 0.134145 * z**2)
 

@@ -22,10 +22,14 @@ _STAGES: dict[tuple[str, str, int], "Stages"] = {}
 
 
 def input_version(spark: SparkSession, data_dir: str) -> int:
-    """A hash of the names, sizes and times of a data folder's files."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
-             .load(data_dir).select(F.xxhash64("path", "length", "modificationTime").alias("h")))
-    return files.agg(F.bit_xor("h")).first()[0] or 0
+    """A hash of the names, times, sizes and file counts of a data folder's tables, asked of the file system alone."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for table in files.listStatus(path):
+        held = files.getContentSummary(table.getPath())
+        found.append((table.getPath().getName(), table.getModificationTime(), held.getLength(), held.getFileCount()))
+    return hash(tuple(sorted(found)))
 
 
 def stages_for(spark: SparkSession, data_dir: str) -> "Stages":

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 from ..operators import metrics, profile, sequence_models, subwords, text_features, text_models
 from .stages import stages_for
 
+#: The fitted classifier of each version of the input tables.
 _CLASSIFIER: dict = {}
 
 
 def _classifier(spark: SparkSession, data_dir: str):
     st = stages_for(spark, data_dir)
-    key = (spark.sparkContext.applicationId, st.data_dir)
-    if key not in _CLASSIFIER:
+    if st not in _CLASSIFIER:
         weights = profile.class_weights(st.split_reviews.filter("split = 'train'"))
         scored, vocab, model = text_models.fit_text_classifier(st.split_reviews, weights)
-        _CLASSIFIER[key] = (scored.checkpoint(eager=True), vocab, model)
-    return _CLASSIFIER[key]
+        _CLASSIFIER[st] = (scored.checkpoint(eager=True), vocab, model)
+    return _CLASSIFIER[st]
 
 
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

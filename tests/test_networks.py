@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from shoplens.operators.networks import Network, Weights, fit_networks, score_network
+from shoplens.operators.networks import Network, Weights, _activate, fit_networks, score_network
 
 
 @pytest.mark.parametrize("net", [Network("plain", (5, 4)), Network("normalised", (5, 4), "gelu", dropout=0.3, batch_norm=True)])
@@ -48,3 +48,12 @@ def test_rating_selection_compares_and_logs_tuned_networks(spark, data_root, tmp
     assert logged == {r.run for r in rows} | {"final_test"}
     best, = [r for r in rows if r.selected]
     assert best.val_rmse == min(r.val_rmse for r in rows) and [r for r in rows if r.test_rmse is not None] == [best]
+
+
+@pytest.mark.parametrize("kind", ["relu", "gelu", "selu"])
+def test_slopes_of_activations(kind):
+    z = np.array([-3.0, -0.5, 0.3, 2.0])
+    above, below = (_activate(z + d, kind)[0] for d in (1e-6, -1e-6))
+    assert np.allclose((above - below) / 2e-6, _activate(z, kind)[1], atol=1e-4)
+    with pytest.raises(ValueError):
+        _activate(z, "unknown")
