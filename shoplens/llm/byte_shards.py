@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import written
+from .common import without, written
 
 KEY_BITS = 62  # an edge may lie just behind the last key and must still fit a long
 ID_BITS = 24
@@ -74,12 +74,13 @@ def shard_by_bytes(docs: DataFrame, shards: int, id_col: str = "doc_id", text_co
 
     A row's size is its text's UTF-8 bytes plus `extra_bytes`; a null text has none. `carry` names the columns to
     return, all by default. Repeated rows and rows with null ids get slots of their own, a single huge text can make
-    its shard larger than the others, and an empty table stays empty.
+    its shard larger than the others, and an empty table stays empty. Columns that have the added names already are replaced.
     """
+    carry = without(carry or docs.columns, "size", "shard", "slot")
     text = F.coalesce(F.col(text_col), F.lit(""))
     own = {"__size": F.octet_length(text).cast("long") + extra_bytes,
            "__key": order_key(text, F.coalesce(F.col(id_col).cast("string"), F.lit("")))}
-    keyed = docs.withColumns(own).select(*(carry or docs.columns), *own)
+    keyed = docs.withColumns(own).select(*carry, *own)
     edges = find_edges(written(keyed.select(F.col("__key").alias("key"), F.col("__size").alias("size")), "shard-sizes"), shards)
     shard = reduce(lambda a, b: a + b, [(F.col("__key") >= e).cast("int") for e in edges], F.lit(0))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -90,5 +91,5 @@ def shard_by_bytes(docs: DataFrame, shards: int, id_col: str = "doc_id", text_co
     before = F.sum("__n").over(Window.partitionBy("__shard").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))
     met = met.select("__shard", "__part", (F.coalesce(before, F.lit(0)) - F.col("__first")).alias("__shift"))
     out = rows.join(F.broadcast(met), ["__shard", "__part"])
-    return out.select(*(carry or docs.columns), F.col("__size").alias("size"), F.col("__shard").alias("shard"),
+    return out.select(*carry, F.col("__size").alias("size"), F.col("__shard").alias("shard"),
                       (F.col("__at") + F.col("__shift")).alias("slot"))

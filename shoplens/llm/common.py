@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,12 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.xxhash64(F.coalesce(F.col(id_col).cast("string"), F.lit("\0null")), F.coalesce(F.col(text_col), F.lit("")))
 
 
+def without(columns: Iterable[str], *added: str) -> list[str]:
+    """The columns that an operator passes through: all but those named, in any case, like the ones it adds."""
+    names = {a.lower() for a in added}
+    return [c for c in columns if c.lower() not in names]
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared folder and read it back, so that a lost executor costs no recomputation."""
     path = new_run_dir(df.sparkSession, name)

@@ -151,7 +151,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
 
     Words are compared without regard to the case of A-Z. Null, empty and very short texts hold nothing; items without
     a text or with fewer than 3 words are not searched for; repeated items are each reported; rows and other columns
-    pass through, and an empty benchmark leaks nowhere.
+    pass through, and an empty benchmark leaks nowhere. Columns that have the added names already are replaced.
     """
     kind = benchmark.schema[item_col].dataType.simpleString()
     out = docs.withColumns({"leaked_items": F.array().cast(f"array<{kind}>"), "leak_score": F.lit(0.0)})

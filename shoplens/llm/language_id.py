@@ -96,7 +96,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
     """Add `lang_pred` and its posterior probability `score`; both come from the text alone.
 
     A null text, a text without letters and any text under a model without languages get `und` and score 0.
-    Rows and other columns pass through.
+    Rows and other columns pass through; those that have the added names already are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import ROW_KEY, row_key
+from .common import ROW_KEY, row_key, without
 from .quality_rules import SPACES, let, words_of
 
 MIN_WORDS = 30
@@ -63,7 +63,8 @@ def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     `n_removed_lines` is added and the text column holds the remaining lines; it is empty where all went. Copies that
     overlap the first place stay. Null and empty texts stay as they are. Rows that share id and text count as one
-    document and are cut alike; rows with null ids come first in the order. Other columns pass through.
+    document and are cut alike; rows with null ids come first in the order. Other columns pass through;
+    one that is named `n_removed_lines` already is replaced.
     """
     runs = shortest_runs(docs, id_col, text_col, min_words)
     place = F.struct("id", ROW_KEY, "first", "end")
@@ -84,4 +85,4 @@ def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return (docs.withColumn(ROW_KEY, row_key(id_col, text_col)).join(gone, ROW_KEY, "left")
             .withColumns({text_col: F.when(F.col("__gone").isNull(), text).otherwise(let(F.split(text, "\n"), rest)),
                           "n_removed_lines": F.coalesce(F.size("__gone"), F.lit(0)).cast("long")})
-            .select(*docs.columns, "n_removed_lines"))
+            .select(*without(docs.columns, "n_removed_lines"), "n_removed_lines"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import join_small
-from .common import ROW_KEY, row_key, written
+from .common import ROW_KEY, row_key, without, written
 from .components import connected_components
 from .text_arrays import FOLDED, mix, pieces, prefix_hashes, shingles, span_hashes, words
 
@@ -253,12 +253,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     are compared without regard to the case of A-Z. `component_id` is the least id that links reach, the row's own
     included. A text with fewer words has them all as its one shingle; a null text or one without words has none and
     is linked with nothing. Repeated rows are linked copies, null ids count only where a component has no other, and
-    other columns pass through.
+    other columns pass through, except those that have the added names already: they are replaced.
     """
     groups = _groups(docs, id_col, text_col, size, percent)
-    keyed = docs.withColumn(ROW_KEY, row_key(id_col, text_col))
+    carry = without(docs.columns, "n_shingles", "component_id")
+    keyed = docs.select(*carry).withColumn(ROW_KEY, row_key(id_col, text_col))
     least = (keyed.select(ROW_KEY, F.col(id_col).alias("component_id")).join(groups, ROW_KEY)
              .groupBy("__group").agg(F.min("component_id").alias("component_id")).filter("__group is not null"))
     of = groups.join(least, "__group", "left").select(ROW_KEY, "n_shingles", "component_id")
     return (keyed.join(of, ROW_KEY).withColumn("component_id", F.coalesce("component_id", id_col))
-            .select(*docs.columns, "n_shingles", "component_id"))
+            .select(*carry, "n_shingles", "component_id"))

@@ -206,6 +206,7 @@ def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFra
 
     `n_replaced` is added. Numbers and dates that fail their check (Luhn digit, calendar, address range) are no
     personal values and stay. A null text stays null with 0 replaced; rows and other columns pass through.
+    A column named `n_replaced` is replaced.
     """
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.joins import join_small
-from .common import written
+from .common import without, written
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -185,10 +185,10 @@ def score_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     `n_words`, `word_chars`, `n_symbols`, `n_dup_lines`, `n_repeat_words`, `base_failed` (fewer than 20 words, or over
     30 % of them in repeated windows), `class_distance`, `common_distance` and `kept` lie in the struct `quality`.
     `carry` names the other columns to return, all by default. A null or empty text has no words and fails; a row whose
-    language is null or has no reference is judged by the base rules alone; repeated rows are judged alike.
+    language is null or has no reference is judged by the base rules alone; repeated rows are judged alike. A column that
+    is named `quality` already is replaced.
     """
-    columns = list(carry or docs.columns)
-    kept = [F.col(c) for c in columns] + [F.col(lang_col).alias("__lang")]
+    kept = [F.struct(*without(carry or docs.columns, "quality")).alias("__row"), F.col(lang_col).alias("__lang")]
     measured = written(docs.select(*kept, measure(F.coalesce(F.col(text_col), F.lit(""))).alias("__measured")), "quality")
     m, q = F.col("__measured"), F.col("quality")
     references = written(language_references(measured, "__lang").withColumnRenamed("ref_lang", "__lang"), "quality-languages")
@@ -200,4 +200,4 @@ def score_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     far = (((m["word_chars"] >= MIN_CHARS_FOR_CLASSES) & (q["class_distance"] > MAX_CLASS_DISTANCE))
            | (q["class_distance"] + q["common_distance"] > _most(F.col("limits"), q["n_words"])))
     verdict = ~failed & ~F.coalesce(far, F.lit(False))
-    return out.withColumn("quality", q.withField("base_failed", failed).withField("kept", verdict)).select(*columns, "quality")
+    return out.withColumn("quality", q.withField("base_failed", failed).withField("kept", verdict)).select("__row.*", "quality")

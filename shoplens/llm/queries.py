@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +23,14 @@ from .token_counts import count_tokens
 from .whitening import whiten_embeddings
 
 SHARDS = 40
-#: Setting that holds the secret key of the pseudonyms; without it they are linked but not secret.
+#: Setting that holds the secret key of the pseudonyms. Without it every call draws a new key: equal values are then linked
+#: within the result, but not with other results.
 KEY_SETTING = "shoplens.pseudonym.key"
 
 
 def pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its personal values replaced by pseudonyms."""
-    key = spark.conf.get(KEY_SETTING, "shoplens").encode()[:64]
+    key = (spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)).encode()[:64]
     docs = read_table(spark, data_dir, "documents")
     return pseudonymise(docs.select("doc_id", "text"), key)
 

@@ -107,7 +107,7 @@ def count_tokens(docs: DataFrame, lexicon: Lexicon | str | None = None, text_col
     """Add `n_tokens`, the tokens of a column's text, and `n_pretokens`, its words.
 
     Words are runs of other characters than ASCII white space and begin with the word-start sign. A null or empty text
-    has none; rows and other columns pass through. `lexicon` defaults to the file piece_bpe_32k.model in the folder
+    has none; rows and other columns pass through, and those that have the added names already are replaced. `lexicon` defaults to the file piece_bpe_32k.model in the folder
     that TOKENIZER_DIR names, and may be another file's path.
     """
     if not isinstance(lexicon, Lexicon):
