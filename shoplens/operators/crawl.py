@@ -257,3 +257,22 @@ def crawl_status(pages: DataFrame, catalog: DataFrame, quota: int = DEFAULT_QUOT
     ).withColumn("reason", F.when(F.col("n_products") == quota, "target").otherwise("exhausted"))
     everywhere = Window.partitionBy(F.lit(0))
     return status.withColumn("complete", F.bool_and(F.col("reason") == "target").over(everywhere))
+
+
+def recrawl_list(index: DataFrame, cutoff: DataFrame, status: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+    """Pages to fetch, or fetch again, before categories below their quota are complete.
+
+    Due are a query's pages up to the one where the crawler stops, or if it
+    ran out of landed pages, one more than the highest of them. `why` says
+    whether a due page is 'unreadable', comes 'next' or is 'missing'.
+    """
+    query = ["category", "query_tag"]
+    landed = index.groupBy(*query, "page").agg(F.bool_or("readable").alias("readable"))
+    highest = landed.groupBy(*query).agg(F.max("page").alias("highest"))
+    until = F.when(F.col("reason") == "end", F.least(F.col("highest") + 1, F.lit(max_pages))).otherwise(F.col("last_page"))
+    short = status.filter("reason = 'exhausted'").select("category")
+    due = (cutoff.join(F.broadcast(short), "category", "left_semi").join(highest, query).withColumn("until", until).filter("until > 0")
+           .select(*query, "highest", F.explode(F.sequence(F.lit(1), F.col("until"))).alias("page")))
+    why = F.when(F.col("readable").isNotNull(), "unreadable").when(F.col("page") == F.col("highest") + 1, "next").otherwise("missing")
+    return due.join(landed, [*query, "page"], "left").filter("readable is not true").select(
+        *query, F.col("page").cast("int").alias("page"), why.alias("why"))

@@ -31,15 +31,15 @@ def latest_runs(runs: DataFrame, metrics: tuple[str, ...] = RUN_METRICS) -> Data
 
 
 def leaderboard(latest: DataFrame) -> DataFrame:
-    """Validation ranking per experiment, preferring the best-epoch metric over the final one."""
+    """Validation ranking per experiment, preferring the best-epoch metric over the final one; values are rounded after ranking."""
     parts = []
     for exp, (metric, ascending, _, _) in EXPERIMENTS.items():
         rows = latest.filter((F.col("experiment") == exp) & ~F.col("run").isin(*SKIPPED_RUNS))
-        value = F.round(F.coalesce(F.col(f"best_{metric}"), F.col(metric)), 4)
+        value = F.coalesce(F.col(f"best_{metric}"), F.col(metric))
         rows = rows.select("experiment", "run", F.lit(metric).alias("metric"), value.alias("value"))
         order = F.col("value").asc_nulls_last() if ascending else F.col("value").desc_nulls_last()
         w = Window.partitionBy("experiment").orderBy(order, "run")
-        parts.append(rows.withColumn("rank", F.row_number().over(w).cast("int")))
+        parts.append(rows.withColumn("rank", F.row_number().over(w).cast("int")).withColumn("value", F.round("value", 4)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

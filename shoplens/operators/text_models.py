@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes, OneVsRest
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import DenseVector
@@ -35,14 +35,9 @@ def tfidf_vectorizer(vocab: DataFrame, terms_col: str = "terms", out: str = "x")
     return Pipeline(stages=[cv, scale, norm])
 
 
-def fit_text_classifier(reviews: DataFrame, weights: DataFrame, min_df: int = 3, max_features: int = 30_000,
-                        C: float = 1.0, split: str = "split", label: str = "mark", max_iter: int = 100):
-    """Multinomial logistic regression on TF-IDF, rows weighted by class weight, L2 penalty C.
-
-    scikit-learn's objective C * sum(w_i loss_i) + |b|^2 / 2 equals Spark's
-    mean weighted loss plus regParam |b|^2 / 2 with regParam = 1 / (C sum w).
-    Returns (scored rows, vocabulary, fitted pipeline model).
-    """
+def review_vectors(reviews: DataFrame, weights: DataFrame, min_df: int = 3, max_features: int = 30_000,
+                   split: str = "split", label: str = "mark"):
+    """TF-IDF vectors ``x`` of all reviews with class weights, the vocabulary of the train rows and the fitted vectorizer."""
     counts = term_counts(reviews, review_terms(reviews), keep=[split])
     train_docs = reviews.filter(F.col(split) == "train").count()
     vocab = fit_tfidf_vocabulary(counts.filter(F.col(split) == "train"), train_docs, min_df, max_features)
@@ -53,15 +48,47 @@ def fit_text_classifier(reviews: DataFrame, weights: DataFrame, min_df: int = 3,
         "weight", F.coalesce("weight", F.lit(1.0)))
     vec = tfidf_vectorizer(vocab)
     vec_model = vec.fit(data.limit(0))
-    x = vec_model.transform(data)
+    return vec_model.transform(data), vocab, vec_model
+
+
+def logistic_regression(total_weight: float, C: float = 1.0, max_iter: int = 100) -> LogisticRegression:
+    """Weighted multinomial logistic regression with L2 penalty C.
+
+    scikit-learn's objective C * sum(w_i loss_i) + |b|^2 / 2 equals Spark's
+    mean weighted loss plus regParam |b|^2 / 2 with regParam = 1 / (C sum w).
+    """
+    return LogisticRegression(featuresCol="x", labelCol="label", weightCol="weight", family="multinomial",
+                              regParam=1.0 / (C * total_weight), elasticNetParam=0.0, standardization=False,
+                              fitIntercept=True, maxIter=max_iter, tol=1e-6)
+
+
+def predicted_marks(model, x: DataFrame, split: str = "split") -> DataFrame:
+    """The true and the predicted mark of every row of vectors."""
+    return model.transform(x).select(*KEY, split, "mark", (F.col("prediction") + 1).cast("int").alias("pred"))
+
+
+def fit_text_classifier(reviews: DataFrame, weights: DataFrame, min_df: int = 3, max_features: int = 30_000,
+                        C: float = 1.0, split: str = "split", label: str = "mark", max_iter: int = 100):
+    """Logistic regression on TF-IDF, rows weighted by class weight.
+
+    Returns (scored rows, vocabulary, fitted pipeline model).
+    """
+    x, vocab, vec_model = review_vectors(reviews, weights, min_df, max_features, split, label)
     train = x.filter(F.col(split) == "train").persist()
-    sum_w = train.agg(F.sum("weight")).first()[0] or 1.0
-    lr = LogisticRegression(featuresCol="x", labelCol="label", weightCol="weight", family="multinomial",
-                            regParam=1.0 / (C * sum_w), elasticNetParam=0.0, standardization=False,
-                            fitIntercept=True, maxIter=max_iter, tol=1e-6)
-    model = lr.fit(train)
-    scored = model.transform(x).select(*KEY, split, "mark", (F.col("prediction") + 1).cast("int").alias("pred"))
-    return scored, vocab, (vec_model, model)
+    model = logistic_regression(train.agg(F.sum("weight")).first()[0] or 1.0, C, max_iter).fit(train)
+    return predicted_marks(model, x, split), vocab, (vec_model, model)
+
+
+def mark_models(total_weight: float) -> dict:
+    """The classifiers to choose from, by run name."""
+    columns = dict(featuresCol="x", labelCol="label", weightCol="weight")
+    machine = LinearSVC(featuresCol="x", maxIter=50, regParam=1.0 / total_weight, standardization=False)
+    return {
+        "tfidf_logreg": logistic_regression(total_weight),
+        "tfidf_logreg_c0.1": logistic_regression(total_weight, C=0.1),
+        "tfidf_naive_bayes": NaiveBayes(modelType="complement", **columns),
+        "tfidf_linear_svm": OneVsRest(classifier=machine, **columns),
+    }
 
 
 def majority_baseline(reviews: DataFrame, split: str = "split", label: str = "mark") -> DataFrame:

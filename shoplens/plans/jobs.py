@@ -57,6 +57,12 @@ def crawl_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.crawl_status(st.pages, st.catalog, st.quota)
 
 
+def recrawl_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search pages still to fetch, or to fetch again, before the catalog is complete."""
+    st = stages_for(spark, data_dir)
+    return crawl.recrawl_list(st.walk.index, crawl.stale_page_cutoff(st.pages, st.walk), crawl.crawl_status(st.pages, st.catalog, st.quota))
+
+
 def catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, mean positive rating and median price of the raw catalog."""
     return profile.catalog_snapshot(stages_for(spark, data_dir).catalog)

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, replace
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +11,7 @@ from pyspark.sql import functions as F
 from ..operators import features, metrics, models, networks, reviews
 from ..operators.ranking import block_rank
 from ..sources import sinks
+from .run_records import run_record, write_runs
 from .stages import stages_for
 from .storage import new_run_dir, stored
 
@@ -32,23 +31,17 @@ def log_runs(spark: SparkSession, fits: list[networks.Fitted], root: str, test:
 
     others: name, validation RMSE and MAE of models that are no networks.
     """
-    now = datetime.now(timezone.utc)
     runs, epochs = [], []
     for fit in fits:
-        run_id = uuid.uuid4().hex
         settings = {k: str(v) for k, v in asdict(fit.net).items() if k != "run"}
         last = fit.epochs[-1]
-        runs.append((run_id, "rating-tabular", fit.net.run, now, "FINISHED", {
+        runs.append(run_record("rating-tabular", fit.net.run, {
             "val_rmse": last[1], "val_mae": last[2], "best_val_rmse": fit.best[1], "best_val_mae": fit.best[2]}, settings))
-        epochs += [(run_id, e, float(e), now, {"val_rmse": rmse, "val_mae": mae}) for e, rmse, mae in fit.epochs]
-    runs += [(uuid.uuid4().hex, "rating-tabular", name, now, "FINISHED", {"val_rmse": rmse, "val_mae": mae}, {})
-             for name, rmse, mae in others]
+        epochs += [(runs[-1][0], e, float(e), runs[-1][3], {"val_rmse": rmse, "val_mae": mae}) for e, rmse, mae in fit.epochs]
+    runs += [run_record("rating-tabular", name, {"val_rmse": rmse, "val_mae": mae}) for name, rmse, mae in others]
     if test:
-        runs.append((uuid.uuid4().hex, "rating-tabular", "final_test", now, "FINISHED",
-                     {"test_rmse": test[1], "test_mae": test[2]}, {"arch": test[0]}))
-    sinks.write_table(spark.createDataFrame(runs, "run_id string, experiment string, run string, start_time timestamp, "
-                                                  "status string, metrics map<string,double>, params map<string,string>"),
-                      f"{root}/run_log")
+        runs.append(run_record("rating-tabular", "final_test", {"test_rmse": test[1], "test_mae": test[2]}, {"arch": test[0]}))
+    write_runs(spark, runs, root)
     sinks.write_table(spark.createDataFrame(epochs, "run_id string, step long, epoch double, logged_at timestamp, "
                                                     "metrics map<string,double>"), f"{root}/epoch_log")
 

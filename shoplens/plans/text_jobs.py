@@ -7,8 +7,10 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import metrics, profile, sequence_models, subwords, text_features, text_models
+from ..operators import complaints, metrics, profile, sequence_models, subwords, text_features, text_models
+from .run_records import run_record, write_runs
 from .stages import stages_for
+from .storage import new_run_dir, stored
 
 #: The fitted classifier of each version of the input tables.
 _CLASSIFIER: dict = {}
@@ -97,21 +99,40 @@ def nmf_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mark_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Majority baseline against TF-IDF logistic regression on validation macro-F1.
+    """Fit four classifiers of the mark, choose on validation macro-F1, test only the winner and log every run.
 
-    Returns one run-log row per model with validation and test macro-F1; the
-    winner is chosen on validation only.
+    The most frequent mark is compared as well. Returns one row per run; only the winner has a test value.
     """
     st = stages_for(spark, data_dir)
-    models = {
-        "majority_baseline": text_models.majority_baseline(st.split_reviews),
-        "tfidf_logreg": _classifier(spark, data_dir)[0],
-    }
-    rows = []
-    for name, scored in models.items():
-        f1 = {r["split"]: r["macro_f1"] for r in metrics.macro_f1(scored).collect()}
-        rows.append(("review-mark", name, f1.get("val"), f1.get("test")))
-    best = max(rows, key=lambda r: (r[2] if r[2] is not None else -1.0))[1]
-    out = [(e, n, v, t, n == best) for e, n, v, t in rows]
-    return spark.createDataFrame(out, "experiment string, run string, val_macro_f1 double, test_macro_f1 double, "
-                                      "selected boolean")
+    weights = profile.class_weights(st.split_reviews.filter("split = 'train'"))
+    vectors, _, _ = text_models.review_vectors(st.split_reviews, weights)
+    x = stored(vectors.select("file", "line_no", "split", "mark", "label", "weight", "x"), "review_vectors")
+    train = x.filter("split = 'train'")
+    scored = {"majority_baseline": text_models.majority_baseline(st.split_reviews)}
+    for name, model in text_models.mark_models(train.agg(F.sum("weight")).first()[0] or 1.0).items():
+        scored[name] = text_models.predicted_marks(model.fit(train), x)
+
+    def macro_f1_of(name: str, split: str) -> float | None:
+        row = metrics.macro_f1(scored[name].filter(F.col("split") == split)).first()
+        return row["macro_f1"] if row else None
+
+    val = {name: macro_f1_of(name, "val") for name in scored}
+    best = max(val, key=lambda name: -1.0 if val[name] is None else val[name])
+    test = macro_f1_of(best, "test")
+    records = [run_record("review-mark", name, {} if f1 is None else {"val_macro_f1": f1}) for name, f1 in val.items()]
+    records.append(run_record("review-mark", "final_test", {} if test is None else {"test_macro_f1": test}, {"arch": best}))
+    write_runs(spark, records, new_run_dir(spark, "mark_model_selection"))
+    return spark.createDataFrame([("review-mark", n, f1, test if n == best else None, n == best) for n, f1 in val.items()],
+                                 "experiment string, run string, val_macro_f1 double, test_macro_f1 double, selected boolean")
+
+
+def rating_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose marks fell, since when, and which complaint grew with it."""
+    st = stages_for(spark, data_dir)
+    return complaints.rating_breaks(st.clean_reviews, st.matched.select("file", "line_no", "month"))
+
+
+def missed_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms of complaints that the aspect lexicon does not cover yet, per category."""
+    st = stages_for(spark, data_dir)
+    return complaints.missed_complaints(st.clean_reviews, st.forms)
