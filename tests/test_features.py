@@ -111,7 +111,7 @@ def test_products_get_defaults(spark):
 
 
 def test_marks_wrapped_in_any_white_space(spark):
-    lines = ['{"mark": " 4 "}', '{"mark": " 4.0"}', '{"mark": " 9", "rating": 2}', '{"mark": " "}']
+    lines = ['{"mark": "\\u00a04\\u00a0"}', '{"mark": "\\u00a04.0"}', '{"mark": "\\u00a09", "rating": 2}', '{"mark": "\\u00a0"}']
     df = spark.createDataFrame(list(enumerate(lines)), "i int, line string").select("i", F.parse_json("line").alias("v"))
     assert [r[0] for r in df.orderBy("i").select(resolve_mark("v")).collect()] == [4, None, 2, None]
 
