@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.marks import json_integer, resolve_mark
 from shoplens.functions.products import product_price
-from shoplens.functions.text import normalize_text, strip_unicode, word_count
+from shoplens.functions.text import normalize_text, strip_unicode, with_bigrams, word_count
 from shoplens.sources.pages import PAGE_BODY_SCHEMA, parse_pages
 
 
@@ -80,3 +80,13 @@ def test_unreadable_pages(spark):
     df = spark.createDataFrame([('[{"id": 1}',), ('{"id": 1}',), (None,), ("[]",), ('  [{"id": 2}]',)], "body string")
     got = [r["readable"] for r in parse_pages(df).collect()]
     assert got == [False, False, False, True, True]
+
+
+def test_bigrams_take_the_tokens_once(spark):
+    # A new order at each evaluation would show in the pairs.
+    words = F.shuffle(F.split(F.concat_ws(" ", F.sequence(F.lit(1), F.col("id") + 40)), " "))
+    for row in spark.range(3).select(with_bigrams(words)).collect():
+        tokens = [t for t in row[0] if " " not in t]
+        assert row[0] == tokens + [f"{a} {b}" for a, b in zip(tokens, tokens[1:])]
+    short = spark.createDataFrame([([],), (["a"],), (None,)], "t array<string>").select(with_bigrams(F.col("t"))).collect()
+    assert [r[0] for r in short] == [[], ["a"], None]
