@@ -15,7 +15,7 @@ from ..functions.text import normalize_text
 from ..operators.joins import join_small
 from ..operators.reviews import ASPECTS, NEGATIVE_MAX_MARK, catalog_categories, with_aspects
 from ..sources.dump import parse_lines, review_fields
-from .ingest import LINE_SCHEMA, finished_versions
+from .ingest import LINE_SCHEMA, finished_versions, landed_stream
 
 COUNTS = "category string, month string, n_reviews long, n_negative long, " + ", ".join(f"n_{a} long" for a in ASPECTS)
 
@@ -39,14 +39,14 @@ def monthly_counts(complaints: DataFrame) -> DataFrame:
 
 
 def update_complaints_by_month(spark: SparkSession, landed_dir: str, catalog: DataFrame, lexicon: DataFrame, forms: DataFrame,
-                               out_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> None:
+                               out_dir: str, checkpoint_dir: str, files_per_batch: int | None = None) -> None:
     """Bring the counts up to date with all files landed so far.
 
     Each batch writes the counts, one row for each category and month, to a folder named after it; a replayed batch
     replaces its own. With very many matched lines, let the session keep the state on disk: set
     ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider before the first run.
     """
-    lines = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landed_dir)
+    lines = landed_stream(spark, LINE_SCHEMA, landed_dir, files_per_batch)
 
     def write_counts(counts: DataFrame, batch_id: int) -> None:
         counts.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/v={batch_id}")

@@ -10,7 +10,7 @@ from shoplens.functions.dates import utc_month
 from shoplens.plans.file_jobs import reviews_from_files
 from shoplens.sources.dump import read_dump_files
 from shoplens.streaming.complaints import read_complaints_by_month, update_complaints_by_month
-from shoplens.streaming.ingest import LINE_SCHEMA, newest_fetches
+from shoplens.streaming.ingest import LINE_SCHEMA, PAGE_SCHEMA, merge_landed_pages, newest_fetches, read_ingested, stream_review_ingest
 
 LEXICON = [("defect", 1, "word", "брак"), ("size", 2, "phrase", "не тот размер")]
 
@@ -93,3 +93,21 @@ def test_newest_fetch_of_a_page_counts(spark):
             ("q", datetime(2024, 1, 1), "b", 1)]
     pages = newest_fetches(spark.createDataFrame(rows, "path string, fetched_at timestamp, body string, batch long"))
     assert {r["path"]: r["body"] for r in pages.collect()} == {"p": "new", "q": "b"}
+
+
+def test_all_waiting_files_are_one_batch(spark, tmp_path):
+    catalog = spark.createDataFrame([(1, "cat")], "nmId long, category string")
+    lexicon = spark.createDataFrame(LEXICON, "aspect string, ord int, kind string, term string")
+    forms = spark.createDataFrame([], "form string, lemma string")
+    lines, pages, run = str(tmp_path / "lines"), str(tmp_path / "pages"), str(tmp_path / "run")
+    made = [("f", i, datetime(2024, 5, 1), LINES[0]) for i in range(5)]
+    spark.createDataFrame(made, LINE_SCHEMA).repartition(5).write.parquet(lines)
+    made = [(f"cat/aa/page_{n:03}.json", "cat", "aa", 1, n, datetime(2024, 5, 1), json.dumps([{"id": n}])) for n in range(1, 6)]
+    spark.createDataFrame(made, PAGE_SCHEMA).repartition(5).write.parquet(pages)
+    stream_review_ingest(spark, lines, catalog, f"{run}/reviews", f"{run}/p1")
+    merge_landed_pages(spark, pages, f"{run}/state", f"{run}/p2")
+    update_complaints_by_month(spark, lines, catalog, lexicon, forms, f"{run}/months", f"{run}/p3")
+    for folder in ("reviews", "state/pages", "state/catalog", "months"):
+        names = [p.name for p in (tmp_path / "run" / folder).iterdir() if "=" in p.name and not p.name.startswith(".")]
+        assert {n.partition("=")[2] for n in names} == {"0"}, folder
+    assert sorted(r["line_no"] for r in read_ingested(spark, f"{run}/reviews").collect()) == list(range(5))
