@@ -5,7 +5,8 @@ of both sets, which gives candidates. The order is cut into fragments; each pair
 fragment, and the sum decides.
 
 Documents with equal sets are one node of the join. Large groups of near copies would still have a quadratic number of
-links, so candidates come in two rounds. First every node meets only the least node among those with the same n-gram.
+links, so candidates come in two rounds. First every node meets only one hub among those with the same n-gram: the node
+whose n-grams are the most widely shared, since copies are closer to the text they were edited from than to each other.
 What these links join needs no further link within, and the second round compares only nodes of different components.
 No link between components is lost, so the components are those of all links.
 """
@@ -199,25 +200,33 @@ class NgramJoin:
     def components(self) -> DataFrame:
         """(node, label) of all nodes that have a link."""
         grams = self.texts.select("text").mapInArrow(_prefixes(self.size, self.percent, self.order), "gram long, node long")
-        met = (grams.groupBy("gram").agg(F.min("node").alias("hub"), F.max("node").alias("last"), F.count("*").alias("rows"))
-               .filter("hub < last").drop("last"))
+        met = (grams.groupBy("gram").agg(F.min("node").alias("least"), F.max("node").alias("last"), F.count("*").alias("rows"))
+               .filter("least < last").drop("last"))
         hits = written(grams.join(met, "gram").distinct(), "ngram-hits")
         info = F.struct("n", *(f"s{i}" for i in range(SKETCH)))
         of = self.nodes.select("node", info.alias("info"))
-        first = (hits.filter("node > hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+        groups = hits.filter("rows > 2").select("gram", "node", "rows")
+        # divided by size, or else the longest text would be the hub of all that share a passage with it
+        shared = (groups.groupBy("node").agg(F.sum(F.log("rows")).alias("shared")).join(self.nodes.select("node", "n"), "node")
+                  .select("node", (F.col("shared") / F.col("n")).alias("shared")))
+        hubs = groups.join(shared, "node").groupBy("gram").agg(F.max(F.struct("shared", "node"))["node"].alias("hub"))
+        groups = written(groups.select("gram", "node").join(hubs, "gram"), "ngram-groups")
+        met_hub = groups.select("hub", "node").union(hits.filter("rows = 2").select("least", "node")).filter("node <> hub")
+        first = (met_hub.select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
                  .join(of.select(F.col("node").alias("a"), F.col("info").alias("x")), "a")
                  .join(of.select(F.col("node").alias("b"), F.col("info").alias("y")), "b")
                  .filter(self.candidates_near(F.col("x"), F.col("y"))).select("a", "b", (F.col("x.n") + F.col("y.n")).alias("total")))
         found = self.links(first).checkpoint()
         labels = connected_components(found)
-        # the first round has met all pairs of two rows, and all pairs with the least node; the others meet at the first
+        # the first round has met all pairs of two rows, and all pairs with a hub; the others meet at the first
         # n-gram they share, and again only after a longer stretch without a shared one
-        side = (hits.filter("rows > 2").select("gram", "node", "hub").join(of, "node").join(labels, "node", "left")
+        side = (groups.join(of, "node").join(labels, "node", "left")
                 .withColumn("label", F.coalesce("label", "node"))
                 .withColumn("before", F.collect_list("gram").over(
-                    Window.partitionBy("node").orderBy("gram").rowsBetween(-LOOK_BACK, -1))))
+                    Window.partitionBy("node").orderBy("gram").rowsBetween(-LOOK_BACK, -1)))
+                .filter("node <> hub"))
         x, y = side.alias("x"), side.alias("y")
-        rest = (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.node") > F.col("x.hub")) & (F.col("x.node") < F.col("y.node"))
+        rest = (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.node") < F.col("y.node"))
                        & (F.col("x.label") != F.col("y.label")) & ~F.arrays_overlap("x.before", "y.before")
                        & self.candidates_near(F.col("x.info"), F.col("y.info")))
                 .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), (F.col("x.info.n") + F.col("y.info.n")).alias("total")))

@@ -14,7 +14,7 @@ from shoplens.llm.byte_shards import shard_by_bytes
 from shoplens.llm.decontamination import find_leaks
 from shoplens.llm.language_id import fit_language_model, held_out, predict_language
 from shoplens.llm.line_runs import remove_repeated_runs
-from shoplens.llm.ngram_join import first_of_similar, similar_documents
+from shoplens.llm.ngram_join import NgramJoin, first_of_similar, similar_documents
 from shoplens.llm.packing import first_fit, pack_documents
 from shoplens.llm.pseudonyms import check_digit, permute, pseudonymise, pseudonymise_text
 from shoplens.llm.quality_rules import score_quality
@@ -146,6 +146,23 @@ def test_similar_documents_equal_brute_force(docs, empty, rows):
     assert similar_documents(empty).count() == 0
 
 
+def test_edited_copies_are_compared_with_their_source(spark, monkeypatch):
+    rng = random.Random(3)
+    source = made_up(rng, 200).split(" ")
+    copies = [[made_up(rng, 1) if i in edited else w for i, w in enumerate(source)]
+              for edited in (set(rng.sample(range(200), 2 + k % 2)) for k in range(150))]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([*copies, source])], "doc_id long, text string")
+    compared, links = [], NgramJoin.links
+
+    def counted(self, pairs):
+        compared.append(pairs.distinct().count())
+        return links(self, pairs)
+
+    monkeypatch.setattr(NgramJoin, "links", counted)
+    assert similar_documents(docs).select("component_id").distinct().count() == 1
+    assert sum(compared) < 2 * len(copies)
+
+
 def test_one_row_of_each_similar_group_stays(spark, docs, empty):
     rng = random.Random(4)
     a, b, c, d = (made_up(rng, 60) for _ in range(4))
