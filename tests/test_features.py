@@ -12,7 +12,7 @@ from shoplens.functions.marks import resolve_mark
 from shoplens.operators.features import standardize, target_encode
 from shoplens.operators.profile import correlation_matrix, histogram, text_length_quantiles
 from shoplens.operators.runs import leaderboard, model_comparison
-from shoplens.operators.text_features import build_vocabulary, count_terms, encode_sequences, tfidf
+from shoplens.operators.text_features import build_vocabulary, count_terms, encode_sequences, term_statistics, tfidf
 from shoplens.sources.pages import flatten_products, parse_pages
 from shoplens.sources.sinks import dataset_manifest, export_json, read_json, read_splits, write_splits
 
@@ -61,6 +61,11 @@ def test_tfidf_equals_a_plain_computation(spark):
     assert got == pytest.approx(want)
 
 
+def test_term_statistics_count_rows_and_occurrences(spark):
+    docs = spark.createDataFrame([(["б", "а", "б"],), (["б"],), ([],), (None,)], "terms array<string>")
+    assert {tuple(r) for r in term_statistics(docs, F.col("terms")).collect()} == {("а", 1, 1), ("б", 2, 3)}
+
+
 def test_sequences_are_cut_and_padded(spark):
     docs = spark.createDataFrame([("f", 0, "b a a a"), ("f", 1, "c b"), ("f", 2, "")], "file string, line_no long, text_norm string")
     vocab = build_vocabulary(docs, size=4)
