@@ -1,6 +1,7 @@
 """Metrics, report aggregates and encodings against values worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.operators.features import index_category, one_hot
 from shoplens.operators.metrics import classification_report, confusion_matrix, macro_f1, regression_metrics
@@ -24,6 +25,18 @@ def test_classifier_metrics(spark):
     assert macro_f1(df).first().macro_f1 == pytest.approx((2 / 3 + 4 / 5) / 2)
 
 
+def test_predictions_are_made_once_for_a_score(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def predict(mark: int) -> int:
+        made.add(1)
+        return mark
+
+    df = spark.range(20).selectExpr("'val' as split", "cast(id % 5 + 1 as int) as mark")
+    assert macro_f1(df.withColumn("pred", F.udf(predict, "int")("mark"))).first().macro_f1 == 1.0
+    assert made.value == 20
+
+
 def test_box_stats_and_threshold(spark):
     df = spark.createDataFrame([("a", x) for x in (1.0, 4.0, 4.25, 4.5, 4.75)], "category string, rating double")
     assert tuple(rating_box_stats(df).first()) == ("a", 4.0, 4.25, 4.5, 4.0, 4.75, 1)
