@@ -2,6 +2,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.operators import crawl
 from tests.reference_walk import walk_pages
@@ -70,6 +71,20 @@ def test_cut_pages_do_not_count_as_seen(spark):
     assert status == {"c": (2, "target", False), "d": (1, "exhausted", False)}
 
 
+def test_bodies_are_read_once_for_the_index(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def body(path: str) -> str:
+        read.add(1)
+        return '[{"id": 7}]'
+
+    pages = spark.range(12).selectExpr("string(id) as path", "'c' as category", "int(id % 3) as query_ord",
+                                       "string(id % 3) as query_tag", "int(id) as page")
+    index = crawl.page_index(pages.withColumn("body", F.udf(body, "string").asNondeterministic()("path"))).collect()
+    assert {(int(r.path), r.qrank, tuple(r.ids)) for r in index} == {(i, i % 3 + 1, (7,)) for i in range(12)}
+    assert read.value == 12
+
+
 def test_first_seen_ignores_cutoff(spark, sf001):
     pages = spark.read.parquet(os.path.join(sf001, "product_pages.parquet"))
     _, firsts = walk_pages(_rows(pages), cutoff=False)
