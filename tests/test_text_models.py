@@ -22,6 +22,20 @@ def test_classifier_learns_and_scores_from_the_kept_vectors(spark):
     assert {(r.line_no, r.mark, r.pred) for r in scored.collect()} == {(r[1], r[3], r[3]) for r in rows}
 
 
+def test_classifiers_are_fitted_side_by_side_on_few_rows(spark):
+    together = Barrier(2, timeout=60)
+
+    class Meeting:
+        def fit(self, rows):
+            together.wait()
+            return rows.count()
+
+    few = text_models.fits_at_once(1000)
+    assert text_models.fit_models({"a": Meeting(), "b": Meeting()}, spark.range(3), few) == {"a": 3, "b": 3}
+    assert text_models.mark_models(1.0, few)["tfidf_linear_svm"].getParallelism() == few
+    assert text_models.fits_at_once(100_000_000) == 1 and text_models.fits_at_once(0) > 1
+
+
 def test_topics_of_groups_are_fitted_side_by_side(spark, monkeypatch):
     together = Barrier(2, timeout=60)
 
